@@ -10,10 +10,12 @@ folder (``spark.checkpoint.dir``) and return what was written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlit.operators import cf as cf_ops
 from starlit.operators import evaluate as ev
 from starlit.operators import ratings as rt
+from starlit.session import run_dir, stable_dir
 from starlit.sources.readers import Tables
 
 
@@ -155,3 +157,266 @@ def error_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Error histogram of the earlier predictions, one row per band."""
     tables = Tables(spark, folder)
     return ev.error_distribution(ev.join_truth(tables.score_pairs(), tables.prior_predictions()))
+
+
+# --- sources and sinks -----------------------------------------------------------
+
+
+def load_train_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the training ratings, write the valid ones and the quarantine."""
+    from starlit.sources.loaders import load_train_ratings as load
+
+    out = run_dir(spark, "load_train_ratings")
+    return load(Tables(spark, folder).train_ratings(), f"{out}/ratings", f"{out}/quarantine")
+
+
+def rejected_train_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine of the rating load: invalid rows with their reason."""
+    from starlit.sources.loaders import load_train_ratings as load
+
+    out = run_dir(spark, "rejected_train_ratings")
+    load(Tables(spark, folder).train_ratings(), f"{out}/ratings", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def parse_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rating-file lines parsed into user, business and rating."""
+    from starlit.sources.rating_lines import parse_rating_lines as parse
+
+    return parse(Tables(spark, folder).rating_file_lines())
+
+
+def load_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest record per user, written as a keyed profile table."""
+    from starlit.sources.loaders import USER_PROFILE_OUTPUT, load_profiles
+
+    out = run_dir(spark, "load_user_profiles")
+    return load_profiles(Tables(spark, folder).user_profiles(), "user_id", out).select(*USER_PROFILE_OUTPUT)
+
+
+def load_business_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest record per business, written as a keyed profile table."""
+    from starlit.sources.loaders import load_profiles
+
+    out = run_dir(spark, "load_business_profiles")
+    return load_profiles(Tables(spark, folder).business_profiles(), "business_id", out)
+
+
+def load_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows with their file position, text and date pruned."""
+    from starlit.sources.loaders import load_reviews as load
+
+    return load(Tables(spark, folder).review_records())
+
+
+def read_scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """An earlier prediction file as one score per pair."""
+    from starlit.sources.predictions import scored_pairs
+
+    return scored_pairs(Tables(spark, folder).prior_predictions())
+
+
+def write_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the earlier predictions as headed CSV and read them back."""
+    from starlit.sources.predictions import write_predictions as write
+
+    out = run_dir(spark, "write_predictions")
+    return write(Tables(spark, folder).prior_predictions(), f"{out}/predictions.csv")
+
+
+# --- features ------------------------------------------------------------------------
+
+
+def user_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 user features of each user's newest profile."""
+    from starlit.operators.features import user_features as feats
+
+    return feats(Tables(spark, folder).user_profiles())
+
+
+def item_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 business features of each business's newest record."""
+    from starlit.operators.features import item_features as feats
+
+    return feats(Tables(spark, folder).business_profiles())
+
+
+def review_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The four features of each user's last review."""
+    from starlit.operators.features import review_features as feats
+
+    return feats(Tables(spark, folder).review_records())
+
+
+def join_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Which profile and review records exist for each pair to score."""
+    from starlit.operators.features import join_features as join
+
+    t = Tables(spark, folder)
+    return join(t.score_pairs(), t.user_profiles(), t.business_profiles(), t.review_records())
+
+
+def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """39-feature rows for training and scoring, with labels for training."""
+    from starlit.operators.features import design_matrix as dm
+
+    t = Tables(spark, folder)
+    train = rt.training_ratings(t.train_ratings())
+    return dm(train, t.score_pairs(), t.user_profiles(), t.business_profiles(), t.review_records())
+
+
+# --- ids ---------------------------------------------------------------------------
+
+
+def id_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user id and business id seen in training or scoring."""
+    from starlit.operators.ids import id_universe as universe
+
+    t = Tables(spark, folder)
+    return universe(t.train_ratings(), t.score_pairs())
+
+
+def dense_id_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 0-based numbers for all user ids and all business ids."""
+    from starlit.operators.ids import dense_id_index as index
+
+    return index(id_universe(spark, folder))
+
+
+def encode_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Training ratings with dense ids in place of the string ids."""
+    from starlit.operators.ids import encode_ratings as encode
+
+    train = rt.training_ratings(Tables(spark, folder).train_ratings())
+    return encode(train, dense_id_index(spark, folder))
+
+
+def decode_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Encoded training ratings mapped back to their string ids."""
+    from starlit.operators.ids import decode_ratings as decode
+    from starlit.operators.ids import encode_ratings as encode
+
+    train = rt.training_ratings(Tables(spark, folder).train_ratings())
+    index = dense_id_index(spark, folder)
+    return decode(encode(train, index), index)
+
+
+# --- similar items -------------------------------------------------------------------
+
+
+def item_rater_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each business's set of raters."""
+    from starlit.operators.lsh import item_rater_sets as sets
+
+    return sets(Tables(spark, folder).train_ratings())
+
+
+def minhash_signatures(spark: SparkSession, folder: str) -> DataFrame:
+    """A 120-value MinHash signature per business."""
+    from starlit.operators.lsh import minhash_signatures as sigs
+
+    return sigs(Tables(spark, folder).train_ratings())
+
+
+def lsh_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Signatures cut into 40 bands of 3 values, keyed for bucketing."""
+    from starlit.operators.lsh import lsh_bands as bands
+    from starlit.operators.lsh import minhash_signatures as sigs
+
+    return bands(sigs(Tables(spark, folder).train_ratings()))
+
+
+def lsh_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Business pairs agreeing on at least one whole band."""
+    from starlit.operators.lsh import lsh_bands as bands
+    from starlit.operators.lsh import lsh_candidates as candidates
+    from starlit.operators.lsh import minhash_signatures as sigs
+
+    return candidates(bands(sigs(Tables(spark, folder).train_ratings())))
+
+
+def exact_similar_items(spark: SparkSession, folder: str) -> DataFrame:
+    """All business pairs with Jaccard similarity at least 0.5, exactly."""
+    from starlit.operators.lsh import exact_similar_items as exact
+
+    return exact(Tables(spark, folder).train_ratings())
+
+
+def similar_items(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash similar pairs, verified, written as CSV and read back."""
+    from starlit.operators.lsh import similar_items as similar
+    from starlit.sources.schemas import SIMILAR_PAIRS
+
+    out = run_dir(spark, "similar_items")
+    similar(Tables(spark, folder).train_ratings()).write.mode("overwrite").option("header", "true").csv(out)
+    return spark.read.schema(SIMILAR_PAIRS).option("header", "true").csv(out)
+
+
+def lsh_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of the MinHash pairs against the exact pairs."""
+    from starlit.operators.lsh import exact_similar_items as exact
+    from starlit.operators.lsh import precision_recall
+    from starlit.operators.lsh import similar_items as similar
+
+    ratings = Tables(spark, folder).train_ratings()
+    return precision_recall(similar(ratings), exact(ratings))
+
+
+# --- model and blend -----------------------------------------------------------------
+
+
+def _feature_rows(tables: Tables):
+    from starlit.operators.features import attach_features, item_features, review_features, user_features
+
+    uf = user_features(tables.user_profiles())
+    bf = item_features(tables.business_profiles())
+    rf = review_features(tables.review_records())
+    return lambda rows: attach_features(rows, uf, bf, rf)
+
+
+def model_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Boosted-tree predictions of every pair to score."""
+    from starlit.operators.model import model_predict as predict
+    from starlit.operators.model import train_rating_model
+
+    t = Tables(spark, folder)
+    with_features = _feature_rows(t)
+    train = rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
+    model = train_rating_model(with_features(train))
+    scored = predict(model, with_features(t.score_pairs().select("user_id", "business_id")))
+    return scored.select("user_id", "business_id", "prediction")
+
+
+def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit (or resume) the boosted-tree model; report its training fit and trees."""
+    from starlit.operators.model import ModelParams, params_key
+    from starlit.operators.model import model_predict as predict
+    from starlit.operators.model import train_rating_model as train_model
+
+    t = Tables(spark, folder)
+    params = ModelParams()
+    with_features = _feature_rows(t)
+    train = with_features(
+        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
+    )
+    key = f"{abs(hash(folder)) % (1 << 40):x}-{params_key(params)}"
+    path = stable_dir(spark, "rating_model", key)
+    model = train_model(train, params, model_path=path)
+    scored = predict(model, train)
+    trees = model.stages[-1].getNumTrees
+    return scored.agg(
+        F.count(F.lit(1)).cast("bigint").alias("train_rows"),
+        F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("train_rmse"),
+    ).select(F.lit(path).alias("model_path"), F.lit(trees).alias("num_trees"), "train_rows", "train_rmse")
+
+
+def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-fold cross-validation of the boosted-tree model, seed 42."""
+    from starlit.operators.model import cross_validate as cv
+
+    t = Tables(spark, folder)
+    with_features = _feature_rows(t)
+    train = with_features(
+        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
+    )
+    return cv(train, num_folds=10, seed=42)

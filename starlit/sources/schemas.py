@@ -110,6 +110,14 @@ PREDICTIONS = T.StructType(
     ]
 )
 
+SIMILAR_PAIRS = T.StructType(
+    [
+        T.StructField("business_id_1", _S),
+        T.StructField("business_id_2", _S),
+        T.StructField("similarity", _D),
+    ]
+)
+
 # Headered rating CSV as the command-line job receives it: user, business and
 # an optional rating, read by position.
 RATINGS_CSV = SCORE_PAIRS
