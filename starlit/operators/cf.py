@@ -38,6 +38,7 @@ from starlit.operators.ratings import (
     training_ratings,
     user_mean_rating,
 )
+from starlit.session import path_exists
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,29 @@ class CFInputs:
             user_means=user_mean_rating(train).select(USER, F.col("mean_stars").alias("user_mean")),
         )
 
+    def materialize(self, path: str) -> CFInputs:
+        """Write the training-side tables under ``path`` and read them back.
+
+        Long-running consumers (a stream, a restartable job) then scan small
+        Parquet tables instead of re-aggregating the raw ratings, and their
+        lineage no longer reaches the raw input.  Tables already written by
+        an earlier run (``_SUCCESS`` present) are reused.
+        """
+        spark = self.train.sparkSession
+        parts = {
+            "train": self.train,
+            "latest": self.latest,
+            "item_means": self.item_means,
+            "user_means": self.user_means,
+        }
+        loaded = {}
+        for name, df in parts.items():
+            target = f"{path}/{name}"
+            if not path_exists(spark, f"{target}/_SUCCESS"):
+                df.write.mode("overwrite").parquet(target)
+            loaded[name] = spark.read.parquet(target)
+        return CFInputs(**loaded)
+
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.select(USER, ITEM).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starlit.operators import cf as cf_ops
 from starlit.operators import evaluate as ev
 from starlit.operators import ratings as rt
-from starlit.session import run_dir, stable_dir
+from starlit.session import run_dir, stable_dir, stable_key
 from starlit.sources.readers import Tables
 
 
@@ -399,7 +399,7 @@ def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     train = with_features(
         rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
     )
-    key = f"{abs(hash(folder)) % (1 << 40):x}-{params_key(params)}"
+    key = f"{stable_key(folder)}-{params_key(params)}"
     path = stable_dir(spark, "rating_model", key)
     model = train_model(train, params, model_path=path)
     scored = predict(model, train)
@@ -420,3 +420,56 @@ def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
         rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
     )
     return cv(train, num_folds=10, seed=42)
+
+
+def blend_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier model scores blended with CF scores, weight 0.99999999."""
+    from starlit.operators.blend import blend
+    from starlit.sources.predictions import scored_pairs
+
+    t = Tables(spark, folder)
+    rows = t.score_pairs().select("user_id", "business_id")
+    cf = cf_ops.cf_scores(_cf(t), rows)
+    return blend(rows, scored_pairs(t.prior_predictions()), cf)
+
+
+def hybrid_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job: CF and boosted trees blended, written as CSV, evaluated.
+
+    Output goes to a folder under the shared folder that is the same for
+    every run over ``folder`` with the same settings, so a restarted run
+    resumes after its last finished step.
+    """
+    from starlit.plans.hybrid import HybridConfig
+    from starlit.plans.hybrid import hybrid_predict as run
+
+    config = HybridConfig()
+    out = stable_dir(spark, "hybrid_predict", stable_key(folder, config))
+    return run(Tables(spark, folder), out, config).predictions
+
+
+def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Random search of boosted-tree settings by cross-validated error.
+
+    The library default is 100 settings with 10 folds over the full search
+    space; this job runs a small budget (4 settings, 3 folds, shallow
+    models) so that it finishes in minutes on one machine.
+    """
+    from starlit.operators.model import ModelParams
+    from starlit.operators.model import tune_rating_model as tune
+
+    t = Tables(spark, folder)
+    with_features = _feature_rows(t)
+    train = with_features(
+        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
+    )
+    space = {
+        "step_size": (0.05, 0.2),
+        "max_iter": (5, 20),
+        "max_depth": (3, 5),
+        "min_instances_per_node": (1, 10),
+        "subsampling_rate": (0.5, 1.0),
+        "feature_subset": (0.5, 1.0),
+    }
+    _, trials = tune(train, num_trials=4, num_folds=3, seed=42, space=space, base=ModelParams(), parallelism=3)
+    return trials

@@ -8,6 +8,7 @@ folder of its own when none is configured.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -17,20 +18,24 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "starlit",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
 
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster.
+
     AQE is on so that joins against small tables become broadcasts only when
     their measured size is under the broadcast threshold, skewed join
     partitions are split at run time and shuffle partitions are coalesced.
     """
+    builder = SparkSession.builder
+    if master is not None:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.adaptive.enabled", "true")
@@ -83,6 +88,12 @@ def stable_dir(spark: SparkSession, job: str, key: str) -> str:
     return f"{shared_dir(spark)}/starlit/{job}/{key}"
 
 
+def stable_key(*parts: object) -> str:
+    """A short hex digest of ``parts`` that is the same in every process."""
+    text = "\x1f".join(str(p) for p in parts)
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
