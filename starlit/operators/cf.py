@@ -535,15 +535,15 @@ CF_EVALUATION_SQL = (
     + _CF_BASE_SQL
     + """,
 e AS (
-  SELECT abs(s.stars - sc.prediction) AS err
+  SELECT abs(s.stars - sc.prediction) AS err, round(abs(s.stars - sc.prediction), 9) AS banded
   FROM score_pairs s JOIN scores sc USING (user_id, business_id) WHERE s.stars IS NOT NULL
 )
 SELECT CAST(count(*) AS BIGINT) AS n_pairs, sqrt(avg(err * err)) AS rmse,
-       CAST(count(*) FILTER (WHERE err >= 0 AND err < 1) AS BIGINT) AS band_0_1,
-       CAST(count(*) FILTER (WHERE err >= 1 AND err < 2) AS BIGINT) AS band_1_2,
-       CAST(count(*) FILTER (WHERE err >= 2 AND err < 3) AS BIGINT) AS band_2_3,
-       CAST(count(*) FILTER (WHERE err >= 3 AND err < 4) AS BIGINT) AS band_3_4,
-       CAST(count(*) FILTER (WHERE err >= 4) AS BIGINT) AS band_4_up
+       CAST(count(*) FILTER (WHERE banded >= 0 AND banded < 1) AS BIGINT) AS band_0_1,
+       CAST(count(*) FILTER (WHERE banded >= 1 AND banded < 2) AS BIGINT) AS band_1_2,
+       CAST(count(*) FILTER (WHERE banded >= 2 AND banded < 3) AS BIGINT) AS band_2_3,
+       CAST(count(*) FILTER (WHERE banded >= 3 AND banded < 4) AS BIGINT) AS band_3_4,
+       CAST(count(*) FILTER (WHERE banded >= 4) AS BIGINT) AS band_4_up
 FROM e
 """
 )
