@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,14 @@ class CFParams:
 class CFInputs:
     """Training-side tables shared by every CF step of one run.
 
-    Build once with ``CFInputs.from_ratings`` and pass to the operators so
-    the same scans and aggregates are reused (Spark reuses the exchanges).
+    * ``train``: usable rating rows;
+    * ``latest``: one row per (user, business) with its last rating
+      ``stars`` and ``d = stars - m(business)``, the deviation used by Pearson;
+    * ``item_means`` / ``user_means``: mean usable rating per business / user.
+
+    Build once with ``CFInputs.from_ratings`` and pass to the operators.  A
+    plan uses these tables in several branches; ``checkpoint`` (or
+    ``materialize``) computes them once and cuts their lineage.
     """
 
     train: DataFrame
@@ -71,13 +78,35 @@ class CFInputs:
     def from_ratings(cls, ratings: DataFrame, already_valid: bool = False) -> CFInputs:
         train = ratings if already_valid else training_ratings(ratings)
         train = train.select("line_no", USER, ITEM, "stars")
+        item_means = item_mean_rating(train).select(ITEM, F.col("mean_stars").alias("item_mean"))
+        latest = (
+            latest_ratings(train)
+            .join(item_means, ITEM)
+            .select(USER, ITEM, "stars", "line_no", (F.col("stars") - F.col("item_mean")).alias("d"))
+        )
         return cls(
             train=train,
-            latest=latest_ratings(train),
-            item_means=item_mean_rating(train).select(ITEM, F.col("mean_stars").alias("item_mean")),
+            latest=latest,
+            item_means=item_means,
             user_means=user_mean_rating(train).select(USER, F.col("mean_stars").alias("user_mean")),
         )
 
+    def persist(self) -> CFInputs:
+        """Keep the derived tables in executor memory (spilling to disk), so
+        every branch of a plan reads them instead of re-aggregating the
+        ratings.  A lost executor's blocks are recomputed from lineage."""
+        level = StorageLevel.MEMORY_AND_DISK
+        return CFInputs(
+            train=self.train,
+            latest=self.latest.persist(level),
+            item_means=self.item_means.persist(level),
+            user_means=self.user_means.persist(level),
+        )
+
+    def unpersist(self) -> None:
+        for df in (self.latest, self.item_means, self.user_means):
+            df.unpersist()
+
     def materialize(self, path: str) -> CFInputs:
         """Write the training-side tables under ``path`` and read them back.
 
@@ -177,21 +206,36 @@ def neighbor_candidates(cf: CFInputs, pairs: DataFrame) -> DataFrame:
     rated = cf.latest.select(
         USER, F.col(ITEM).alias("neighbor_id"), F.col("stars").alias("neighbor_stars")
     )
-    return warm_pairs(cf, pairs).join(rated, USER).select(USER, ITEM, "neighbor_id", "neighbor_stars")
+    n = _join_partitions(pairs)
+    warm = warm_pairs(cf, pairs).repartition(n, USER)
+    return warm.join(rated.repartition(n, USER), USER).select(USER, ITEM, "neighbor_id", "neighbor_stars")
 
 
 def _centered(cf: CFInputs) -> DataFrame:
     """``user_id, business_id, d = r(v, j) - m(j)`` per last rating."""
-    return cf.latest.join(cf.item_means, ITEM).select(
-        USER, ITEM, (F.col("stars") - F.col("item_mean")).alias("d")
-    )
+    return cf.latest.select(USER, ITEM, "d")
+
+
+def _join_partitions(df: DataFrame) -> int:
+    """Partition count for joins whose output is much larger than their input."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _pair_stats(left: DataFrame, right: DataFrame) -> DataFrame:
     """Co-rater count and centred sums for every (business_id, neighbor_id)
-    with at least one common rater, from a self-join on the user."""
-    a = left.select(USER, F.col(ITEM).alias("i"), F.col("d").alias("di"))
-    b = right.select(USER, F.col(ITEM).alias("j"), F.col("d").alias("dj"))
+    with at least one common rater, from a self-join on the user.
+
+    Both sides are hash-partitioned by user first.  The join multiplies rows
+    (a user with d ratings yields d * d pairs), so its tasks must be split by
+    user; inheriting a partitioning by business would put a business holding
+    a large share of the ratings, with all its pairs, into one task.  The pair
+    sums are then partially aggregated before the shuffle on (i, j).  The
+    partition count is fixed (``spark.sql.shuffle.partitions``) because AQE
+    would size it by the join's input, not by its much larger output.
+    """
+    n = _join_partitions(left)
+    a = left.select(USER, F.col(ITEM).alias("i"), F.col("d").alias("di")).repartition(n, USER)
+    b = right.select(USER, F.col(ITEM).alias("j"), F.col("d").alias("dj")).repartition(n, USER)
     return (
         a.join(b, USER)
         .groupBy("i", "j")
@@ -304,8 +348,10 @@ def _ranked(cf: CFInputs, pairs: DataFrame, params: CFParams) -> DataFrame:
     order = Window.partitionBy(USER, ITEM).orderBy(
         F.round("weight", params.tie_decimals).desc(), F.col("neighbor_id").asc()
     )
+    n = _join_partitions(candidates)
     return (
-        candidates.join(weights, [ITEM, "neighbor_id"])
+        candidates.repartition(n, ITEM, "neighbor_id")
+        .join(weights.repartition(n, ITEM, "neighbor_id"), [ITEM, "neighbor_id"])
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= params.k)
     )

@@ -20,7 +20,9 @@ from starlit.sources.readers import Tables
 
 
 def _cf(tables: Tables) -> cf_ops.CFInputs:
-    return cf_ops.CFInputs.from_ratings(tables.train_ratings())
+    """Training-side CF tables, computed once per job and kept in executor
+    memory; every branch of the plan reads them."""
+    return cf_ops.CFInputs.from_ratings(tables.train_ratings()).persist()
 
 
 # --- rating tables -----------------------------------------------------------
