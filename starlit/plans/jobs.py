@@ -475,3 +475,19 @@ def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     }
     _, trials = tune(train, num_trials=4, num_folds=3, seed=42, space=space, base=ModelParams(), parallelism=3)
     return trials
+
+
+def recommend_top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten recommendations per user among unrated businesses whose rater set
+    has Jaccard similarity of at least 0.1 with that of a business the user
+    rated, ranked by the rating model."""
+    from starlit.operators.model import train_rating_model as train_model
+    from starlit.operators.recommend import recommend_top_k as recommend
+
+    t = Tables(spark, folder)
+    with_features = _feature_rows(t)
+    train = with_features(
+        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
+    )
+    model = train_model(train)
+    return recommend(_cf(t), model, with_features, k=10)
