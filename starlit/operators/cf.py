@@ -31,6 +31,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlit.operators.pairs import HOT_ROWS, hot_keys, key_counts, pair_join
 from starlit.operators.ratings import (
     ITEM,
     USER,
@@ -74,11 +75,19 @@ class CFInputs:
     item_means: DataFrame
     user_means: DataFrame
 
+    def hot_users(self, hot_rows: int = HOT_ROWS) -> DataFrame:
+        """Users with many ratings, spread over several tasks in the
+        self-joins on the user (at most a bounded number of rows)."""
+        counts = self.user_means.select(USER, F.col("user_ratings").alias("n"))
+        return hot_keys(counts, USER, "n", hot_rows)
+
     @classmethod
     def from_ratings(cls, ratings: DataFrame, already_valid: bool = False) -> CFInputs:
         train = ratings if already_valid else training_ratings(ratings)
         train = train.select("line_no", USER, ITEM, "stars")
-        item_means = item_mean_rating(train).select(ITEM, F.col("mean_stars").alias("item_mean"))
+        item_means = item_mean_rating(train).select(
+            ITEM, F.col("mean_stars").alias("item_mean"), F.col("n_ratings").alias("item_ratings")
+        )
         latest = (
             latest_ratings(train)
             .join(item_means, ITEM)
@@ -88,7 +97,9 @@ class CFInputs:
             train=train,
             latest=latest,
             item_means=item_means,
-            user_means=user_mean_rating(train).select(USER, F.col("mean_stars").alias("user_mean")),
+            user_means=user_mean_rating(train).select(
+                USER, F.col("mean_stars").alias("user_mean"), F.col("n_ratings").alias("user_ratings")
+            ),
         )
 
     def persist(self) -> CFInputs:
@@ -206,9 +217,9 @@ def neighbor_candidates(cf: CFInputs, pairs: DataFrame) -> DataFrame:
     rated = cf.latest.select(
         USER, F.col(ITEM).alias("neighbor_id"), F.col("stars").alias("neighbor_stars")
     )
-    n = _join_partitions(pairs)
-    warm = warm_pairs(cf, pairs).repartition(n, USER)
-    return warm.join(rated.repartition(n, USER), USER).select(USER, ITEM, "neighbor_id", "neighbor_stars")
+    return pair_join(warm_pairs(cf, pairs), rated, USER, ITEM, cf.hot_users()).select(
+        USER, ITEM, "neighbor_id", "neighbor_stars"
+    )
 
 
 def _centered(cf: CFInputs) -> DataFrame:
@@ -216,28 +227,18 @@ def _centered(cf: CFInputs) -> DataFrame:
     return cf.latest.select(USER, ITEM, "d")
 
 
-def _join_partitions(df: DataFrame) -> int:
-    """Partition count for joins whose output is much larger than their input."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _pair_stats(left: DataFrame, right: DataFrame) -> DataFrame:
+def _pair_stats(left: DataFrame, right: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Co-rater count and centred sums for every (business_id, neighbor_id)
     with at least one common rater, from a self-join on the user.
 
-    Both sides are hash-partitioned by user first.  The join multiplies rows
-    (a user with d ratings yields d * d pairs), so its tasks must be split by
-    user; inheriting a partitioning by business would put a business holding
-    a large share of the ratings, with all its pairs, into one task.  The pair
-    sums are then partially aggregated before the shuffle on (i, j).  The
-    partition count is fixed (``spark.sql.shuffle.partitions``) because AQE
-    would size it by the join's input, not by its much larger output.
+    The join multiplies rows (a user with d ratings yields d * d pairs), so it
+    is split by user, with hot users salted (``pair_join``); the pair sums
+    are partially aggregated before the shuffle on (i, j).
     """
-    n = _join_partitions(left)
-    a = left.select(USER, F.col(ITEM).alias("i"), F.col("d").alias("di")).repartition(n, USER)
-    b = right.select(USER, F.col(ITEM).alias("j"), F.col("d").alias("dj")).repartition(n, USER)
+    a = left.select(USER, F.col(ITEM).alias("i"), F.col("d").alias("di"))
+    b = right.select(USER, F.col(ITEM).alias("j"), F.col("d").alias("dj"))
     return (
-        a.join(b, USER)
+        pair_join(a, b, USER, "i", hot)
         .groupBy("i", "j")
         .agg(
             F.count(F.lit(1)).alias("n_common"),
@@ -253,7 +254,7 @@ def _pearson_expr():
     return F.when(denominator == 0, F.lit(0.0)).otherwise(F.col("sxy") / denominator)
 
 
-def pearson_similarity(cf: CFInputs, min_common: int = 3) -> DataFrame:
+def pearson_similarity(cf: CFInputs, min_common: int = 3, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Pearson weight of every unordered business pair with at least
     ``min_common`` co-raters, centred on each business's overall mean.
 
@@ -264,7 +265,7 @@ def pearson_similarity(cf: CFInputs, min_common: int = 3) -> DataFrame:
     a = centered.select(USER, F.col(ITEM).alias("i"), F.col("d").alias("di"))
     b = centered.select(USER, F.col(ITEM).alias("j"), F.col("d").alias("dj"))
     stats = (
-        a.join(b, USER)
+        pair_join(a, b, USER, "i", cf.hot_users(hot_rows))
         .where(F.col("i") < F.col("j"))
         .groupBy("i", "j")
         .agg(
@@ -282,14 +283,14 @@ def pearson_similarity(cf: CFInputs, min_common: int = 3) -> DataFrame:
     )
 
 
-def co_raters(train: DataFrame) -> DataFrame:
+def co_raters(train: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every unordered business pair with a common rater and the number of
     distinct users who rated both (repeated rows count once)."""
     raters = train.select(USER, ITEM).distinct()
     a = raters.select(USER, F.col(ITEM).alias("business_id_1"))
     b = raters.select(USER, F.col(ITEM).alias("business_id_2"))
     return (
-        a.join(b, USER)
+        pair_join(a, b, USER, "business_id_1", hot_keys(key_counts(raters, USER), USER, "n", hot_rows))
         .where(F.col("business_id_1") < F.col("business_id_2"))
         .groupBy("business_id_1", "business_id_2")
         .agg(F.count(F.lit(1)).alias("n_common"))
@@ -324,7 +325,7 @@ def _weights(cf: CFInputs, candidates: DataFrame, params: CFParams) -> DataFrame
     needed = _needed_pairs(candidates)
     centered = _centered(cf)
     requested = needed.select(F.col("i").alias(ITEM)).distinct()
-    stats = _pair_stats(centered.join(requested, ITEM, "left_semi"), centered)
+    stats = _pair_stats(centered.join(requested, ITEM, "left_semi"), centered, cf.hot_users())
     with_gap = _with_mean_gap(cf, needed, params)
     joined = with_gap.join(stats, ["i", "j"], "left")
     n_common = F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint")
@@ -348,13 +349,11 @@ def _ranked(cf: CFInputs, pairs: DataFrame, params: CFParams) -> DataFrame:
     order = Window.partitionBy(USER, ITEM).orderBy(
         F.round("weight", params.tie_decimals).desc(), F.col("neighbor_id").asc()
     )
-    n = _join_partitions(candidates)
-    return (
-        candidates.repartition(n, ITEM, "neighbor_id")
-        .join(weights.repartition(n, ITEM, "neighbor_id"), [ITEM, "neighbor_id"])
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= params.k)
-    )
+    # One weight row per (business, neighbour): a lookup join.  Its shuffle
+    # is one Spark inserts itself, so AQE splits a key shared by many users
+    # (skew join) and sizes the partitions by the candidate rows.
+    joined = candidates.join(weights, [ITEM, "neighbor_id"])
+    return joined.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= params.k)
 
 
 def top_k_neighbors(cf: CFInputs, pairs: DataFrame, params: CFParams = CFParams()) -> DataFrame:

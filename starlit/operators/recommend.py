@@ -21,9 +21,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlit.operators.cf import CFInputs, _join_partitions
+from starlit.operators.cf import CFInputs
 from starlit.operators.lsh import exact_similar_items
 from starlit.operators.model import model_predict
+from starlit.operators.pairs import hot_keys, pair_join
 from starlit.operators.ratings import ITEM, USER
 
 
@@ -39,9 +40,12 @@ def neighbour_graph(ratings: DataFrame, min_jaccard: float = 0.1) -> DataFrame:
 def recommendation_candidates(cf: CFInputs, min_jaccard: float = 0.1) -> DataFrame:
     """Distinct ``user_id, business_id`` candidates the user has not rated."""
     rated = cf.latest.select(USER, ITEM)
-    n = _join_partitions(rated)
-    edges = neighbour_graph(cf.train, min_jaccard).repartition(n, ITEM)
-    reached = rated.repartition(n, ITEM).join(edges, ITEM).select(USER, F.col("candidate_id").alias(ITEM))
+    edges = neighbour_graph(cf.train, min_jaccard)
+    # A business rated by many users is a hot key: count the rated side.
+    counts = cf.item_means.select(ITEM, F.col("item_ratings").alias("n"))
+    reached = pair_join(rated, edges, ITEM, USER, hot_keys(counts, ITEM)).select(
+        USER, F.col("candidate_id").alias(ITEM)
+    )
     return reached.distinct().join(rated, [USER, ITEM], "left_anti")
 
 

@@ -44,3 +44,20 @@ def test_independent_of_partitioning(spark, data_root):
     a = {(r.user_id, r.business_id): round(r.prediction, 9) for r in base.collect()}
     b = {(r.user_id, r.business_id): round(r.prediction, 9) for r in spread.collect()}
     assert a == b
+
+
+def test_hot_key_salting_keeps_results(spark, data_root):
+    """Spreading every user with more than 3 ratings over several tasks
+    gives the same co-rater counts, Pearson weights and Jaccard pairs."""
+    from starlit.operators import lsh
+    from starlit.sources.readers import Tables
+
+    t = Tables(spark, f"{data_root}/odd")
+    train = cf.training_ratings(t.train_ratings())
+    inputs = cf.CFInputs.from_ratings(t.train_ratings())
+    def rows(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    assert rows(cf.co_raters(train, hot_rows=3)) == rows(cf.co_raters(train))
+    assert rows(cf.pearson_similarity(inputs, hot_rows=3)) == rows(cf.pearson_similarity(inputs))
+    ratings = t.train_ratings()
+    assert rows(lsh.exact_similar_items(ratings, 0.2, hot_rows=3)) == rows(lsh.exact_similar_items(ratings, 0.2))
