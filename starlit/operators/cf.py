@@ -227,19 +227,28 @@ def _centered(cf: CFInputs) -> DataFrame:
     return cf.latest.select(USER, ITEM, "d")
 
 
-def _pair_stats(left: DataFrame, right: DataFrame, hot: DataFrame | None = None) -> DataFrame:
-    """Co-rater count and centred sums for every (business_id, neighbor_id)
-    with at least one common rater, from a self-join on the user.
-
-    The join multiplies rows (a user with d ratings yields d * d pairs), so it
-    is split by user, with hot users salted (``pair_join``); the pair sums
-    are partially aggregated before the shuffle on (i, j).
+def _pair_stats(centered: DataFrame, requested: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Co-rater count and centred sums, keyed by ``a <= b``, for every
+    unordered pair {i, j} with a common rater and i in ``requested``.
+
+    From a self-join on the user of the requested businesses' rows with all
+    rows.  The sums are symmetric, so a pair whose two businesses are both
+    requested is kept in one orientation only (``i <= j``); a pair with one
+    requested business comes from that side alone.  Either way each pair is
+    summed once, which halves the join output when most businesses are
+    requested.  The join multiplies rows (a user with d ratings yields d * d
+    pairs), so it is split by user, with hot users salted (``pair_join``);
+    the sums are partially aggregated before the shuffle on the pair.
     """
-    a = left.select(USER, F.col(ITEM).alias("i"), F.col("d").alias("di"))
-    b = right.select(USER, F.col(ITEM).alias("j"), F.col("d").alias("dj"))
+    flagged = centered.join(requested.select(ITEM, F.lit(True).alias("_requested")), ITEM, "left")
+    a = flagged.where(F.col("_requested").isNotNull()).select(
+        USER, F.col(ITEM).alias("i"), F.col("d").alias("di")
+    )
+    b = flagged.select(USER, F.col(ITEM).alias("j"), F.col("d").alias("dj"), F.col("_requested").alias("j_requested"))
     return (
         pair_join(a, b, USER, "i", hot)
-        .groupBy("i", "j")
+        .where((F.col("i") <= F.col("j")) | F.col("j_requested").isNull())
+        .groupBy(F.least("i", "j").alias("a"), F.greatest("i", "j").alias("b"))
         .agg(
             F.count(F.lit(1)).alias("n_common"),
             F.sum(F.col("di") * F.col("dj")).alias("sxy"),
@@ -325,9 +334,12 @@ def _weights(cf: CFInputs, candidates: DataFrame, params: CFParams) -> DataFrame
     needed = _needed_pairs(candidates)
     centered = _centered(cf)
     requested = needed.select(F.col("i").alias(ITEM)).distinct()
-    stats = _pair_stats(centered.join(requested, ITEM, "left_semi"), centered, cf.hot_users())
-    with_gap = _with_mean_gap(cf, needed, params)
-    joined = with_gap.join(stats, ["i", "j"], "left")
+    stats = _pair_stats(centered, requested, cf.hot_users())
+    with_gap = _with_mean_gap(cf, needed, params).select(
+        "*", F.least("i", "j").alias("a"), F.greatest("i", "j").alias("b")
+    )
+    # Pearson is symmetric in the two businesses, so the unordered key suffices.
+    joined = with_gap.join(stats, ["a", "b"], "left")
     n_common = F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint")
     weight = F.when(n_common >= params.min_common, _pearson_expr()).otherwise(F.col("mean_gap"))
     return joined.select("i", "j", n_common.alias("n_common"), weight.alias("weight"))
