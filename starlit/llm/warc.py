@@ -11,14 +11,19 @@ writer, into any store that Spark reaches.  Reading goes by each record's
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlit.session import shared_dir
+
 #: Records in one archive file; a file is read as a whole.
 FILE_RECORDS = 6_000
+#: With so many repeated payloads at most, they are looked up without moving the pages.
+SENT_PAYLOADS = 200_000
 #: Shorter payloads are stored each time.
 SHORTEST_REVISITED = 100
 
@@ -44,6 +49,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
     percent-encoded and a null URL is left out.  Rows that repeat both
     ``page_id`` and payload are one capture.  Other columns are ignored.
     """
+    shared_dir(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
     page = pages.select("page_id", F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A").alias("url"), html.alias("html"), F.sha2(html, 256).alias("digest"))
     # Only payloads that come again are looked up.
@@ -53,7 +59,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
+        .checkpoint()
     )
+    if again.count() <= SENT_PAYLOADS:
+        again = F.broadcast(again)
     found = page.join(again, F.col("digest") == F.col("of_digest"), "left")
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     response = _record_id("response", F.col("page_id"), F.col("digest"))
@@ -79,11 +88,12 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         F.when(revisit, F.concat(F.lit("first-page: "), F.col("first_id").cast("string"), F.lit("\r\n"))).otherwise(""),
     )
     metadata = _record(F.lit("metadata"), _record_id("metadata", F.col("page_id"), F.col("digest")), beside, "application/warc-fields", fields)
-    found.select(F.explode(F.array(request, answer, metadata))).write.option("maxRecordsPerFile", FILE_RECORDS).option("lineSep", "\n").text(path)
+    found.select(F.explode(F.array(request, answer, metadata))).write.option("maxRecordsPerFile", FILE_RECORDS).option("lineSep", "\n").option("compression", "gzip").text(path)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of each record of an archive."""
+    """Headers (names in lower case) and block of each record of an archive, compressed or not."""
+    archive = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
     at = 0
     while (start := archive.find(b"WARC/", at)) >= 0:
         end = archive.index(b"\r\n\r\n", start)
