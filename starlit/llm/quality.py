@@ -9,6 +9,8 @@ their shares say little.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,13 @@ COMPARED_WORDS = 50
 #: A language needs this share of all words for a reference, so there are 1,000 references at most.
 SMALLEST_LANGUAGE = 0.001
 COMMON_WORDS = 30
+LETTERS = string.ascii_letters[:COMMON_WORDS]
 MOST_CLASS_DISTANCE = 0.3
 MOST_WORD_DISTANCE = 0.45
 
 SYMBOLS = r"[#*$%&|<>]"
 #: Upper-case letters, digits, white space, symbols, other ASCII marks, characters beyond ASCII; the rest are lower-case letters.
-CLASSES = ("[A-Z]", "[0-9]", r"[\x00-\x20\x7F]", SYMBOLS, r"""[!"'()+,\-./:;=?@\[\\\]^_`{}~]""", r"[^\x00-\x7F]")
+CLASSES = ("[A-Z]", "[0-9]", r"[\x20\x09-\x0D]", SYMBOLS, r"""[!"'()+,\-./:;=?@\[\\\]^_`{}~]""", r"[^\x00-\x7F]")
 
 
 def _class_counts(text: Column) -> Column:
@@ -101,18 +104,20 @@ def judge_quality(docs: DataFrame, references: DataFrame, text: str = "text", la
     n = F.size("words")
     at = lambda i, k: F.get("words", i + k)
     windows = F.when(n >= WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW), lambda i: F.xxhash64(*[at(i, k) for k in range(WINDOW)])))
-    known = F.filter("words", lambda w: F.array_contains("common", w))
+    # Each common word is spelled as one letter, so that counting it is counting a letter.
+    letters = F.array(*[F.lit(x) for x in ["", *LETTERS]])
+    known = F.array_join(F.transform("words", lambda w: F.get(letters, F.array_position("common", w).cast("int"))), "")
     hashed = split.select(
         "row", "classes", "common", "shares", "counts", n.cast("long").alias("n_words"), windows.alias("windows"), F.when(n >= COMPARED_WORDS, known).alias("known"),
-        (F.length("text") - F.length(F.regexp_replace("text", r"[^\x20\x09-\x0D]+", ""))).cast("long").alias("word_chars"),
+        (F.length("text") - F.get("counts", F.lit(3))).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
     repeated = F.when(F.size("windows") > F.size(F.array_distinct("windows")), _repeated_words(F.col("windows"))).otherwise(0)
-    own = F.transform("common", lambda c: F.size(F.filter("known", lambda w: w == c)) / F.col("n_words"))
+    own = F.transform("common", lambda c, i: (F.length("known") - F.length(F.replace("known", F.get(letters, i + 1), F.lit("")))) / F.col("n_words"))
     rest = lambda shares: F.concat(shares, F.array(F.greatest(1 - F.aggregate(shares, F.lit(0.0), lambda s, x: s + x), F.lit(0.0))))
     measured = hashed.select(
         "row", "n_words", "word_chars", F.get("counts", F.lit(4)).cast("long").alias("n_symbols"), "n_dup_lines", repeated.cast("long").alias("n_repeat_words"),
-        F.when(F.size("known") >= 0, F.struct(own.alias("own"), "shares")).alias("said"),
+        F.when(F.col("known").isNotNull(), F.struct(own.alias("own"), "shares")).alias("said"),
         F.when(F.col("n_words") >= COMPARED_WORDS, divergence(_class_shares(F.col("counts")), F.col("classes"))).alias("class_distance"),
     )
     judged = measured.select(
