@@ -260,7 +260,8 @@ def _pair_stats(centered: DataFrame, requested: DataFrame, hot: DataFrame | None
 
 def _pearson_expr():
     denominator = F.sqrt(F.col("sxx") * F.col("syy"))
-    return F.when(denominator == 0, F.lit(0.0)).otherwise(F.col("sxy") / denominator)
+    # A sum that is 0 in exact arithmetic may come out as a rounding error.
+    return F.when(F.abs("sxy") <= 1e-12 * denominator, F.lit(0.0)).otherwise(F.col("sxy") / denominator)
 
 
 def pearson_similarity(cf: CFInputs, min_common: int = 3, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -450,7 +451,7 @@ wt AS (
   SELECT need.i, need.j, coalesce(s.n, 0) AS n_common,
          (5 - abs(mi.m - mj.m)) / 5 AS mean_gap,
          CASE WHEN coalesce(s.n, 0) >= 3 THEN
-              CASE WHEN sqrt(s.sxx * s.syy) = 0 THEN 0.0 ELSE s.sxy / sqrt(s.sxx * s.syy) END
+              CASE WHEN abs(s.sxy) <= 1e-12 * sqrt(s.sxx * s.syy) THEN 0.0 ELSE s.sxy / sqrt(s.sxx * s.syy) END
               ELSE (5 - abs(mi.m - mj.m)) / 5 END AS w
   FROM need LEFT JOIN stats s USING (i, j)
   JOIN item_mean mi ON mi.business_id = need.i
@@ -572,7 +573,7 @@ stats AS (
   GROUP BY 1, 2
 )
 SELECT i AS business_id_1, j AS business_id_2, CAST(n AS BIGINT) AS n_common,
-       CASE WHEN sqrt(sxx * syy) = 0 THEN 0.0 ELSE sxy / sqrt(sxx * syy) END AS pearson
+       CASE WHEN abs(sxy) <= 1e-12 * sqrt(sxx * syy) THEN 0.0 ELSE sxy / sqrt(sxx * syy) END AS pearson
 FROM stats WHERE n >= 3
 """
 

@@ -1,67 +1,40 @@
-"""Top-k recommendations: unrated businesses with the highest predicted rating.
+"""Top-k recommendations among all businesses that a user has not rated.
 
-Scoring every business a user has not rated would join all users with all
-businesses.  Candidates follow item-to-item similarity instead: a business
-is a candidate for a user when its rater set has Jaccard similarity at least
-``min_jaccard`` (default 0.1) with the rater set of some business the user
-rated.  Jaccard is a share, not a count, so the rule keeps its selectivity
-as the data grows (a co-rater count or a Pearson weight over a few co-raters
-does not: on real-sized tables most business pairs pass them, which makes
-the candidates the full user x business product).  Similar pairs come from
-the exact similarity join.  Candidates the user already rated are removed,
-the rest are scored by the rating model, and a grouped top-k window keeps
-the ``k`` best per user (ties: smaller business id).
+The predicted rating is the user's mean plus the business's effect: how far its
+ratings lie from the overall mean, drawn towards 0 when there are few.  The
+effect alone ranks the businesses, in the same order for every user.  A user
+with ``c`` rated businesses therefore finds the best ``k`` others among the
+first ``k + c`` of one ranking, and no user is paired with all businesses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlit.operators.cf import CFInputs
-from starlit.operators.lsh import exact_similar_items
-from starlit.operators.model import model_predict
-from starlit.operators.pairs import hot_keys, pair_join
 from starlit.operators.ratings import ITEM, USER
 
-
-def neighbour_graph(ratings: DataFrame, min_jaccard: float = 0.1) -> DataFrame:
-    """Directed ``business_id -> candidate_id`` edges between businesses whose
-    rater sets have Jaccard similarity at least ``min_jaccard``."""
-    pairs = exact_similar_items(ratings, min_jaccard)
-    forward = pairs.select(F.col("business_id_1").alias(ITEM), F.col("business_id_2").alias("candidate_id"))
-    backward = pairs.select(F.col("business_id_2").alias(ITEM), F.col("business_id_1").alias("candidate_id"))
-    return forward.unionByName(backward)
+#: Ratings at the overall mean that each business is given beforehand.
+PRIOR_RATINGS = 10
 
 
-def recommendation_candidates(cf: CFInputs, min_jaccard: float = 0.1) -> DataFrame:
-    """Distinct ``user_id, business_id`` candidates the user has not rated."""
-    rated = cf.latest.select(USER, ITEM)
-    edges = neighbour_graph(cf.train, min_jaccard)
-    # A business rated by many users is a hot key: count the rated side.
-    counts = cf.item_means.select(ITEM, F.col("item_ratings").alias("n"))
-    reached = pair_join(rated, edges, ITEM, USER, hot_keys(counts, ITEM)).select(
-        USER, F.col("candidate_id").alias(ITEM)
-    )
-    return reached.distinct().join(rated, [USER, ITEM], "left_anti")
+def ranked_businesses(ratings: DataFrame) -> DataFrame:
+    """``business_id, effect, place``: one row per business, the best at place 1."""
+    mean = ratings.agg(F.avg("stars").alias("mean"))
+    sums = ratings.groupBy(ITEM).agg(F.sum("stars").alias("s"), F.count("*").alias("n"))
+    effect = (F.col("s") - F.col("n") * F.col("mean")) / (F.col("n") + PRIOR_RATINGS)
+    scored = sums.crossJoin(F.broadcast(mean)).select(ITEM, F.round(effect, 9).alias("effect"))
+    return scored.withColumn("place", F.row_number().over(Window.orderBy(F.desc("effect"), ITEM)))
 
 
-def recommend_top_k(
-    cf: CFInputs,
-    model: PipelineModel,
-    with_features: Callable[[DataFrame], DataFrame],
-    k: int = 10,
-    min_jaccard: float = 0.1,
-) -> DataFrame:
-    """``user_id, rank, business_id, prediction`` for the ``k`` best candidates per user."""
-    candidates = recommendation_candidates(cf, min_jaccard)
-    scored = model_predict(model, with_features(candidates)).select(USER, ITEM, "prediction")
-    order = Window.partitionBy(USER).orderBy(F.col("prediction").desc(), F.col(ITEM).asc())
+def recommend_top_k(ratings: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, business_id, prediction``: the ``k`` best unrated businesses of each user, or all there are."""
+    rated = ratings.select(USER, ITEM).distinct()
+    users = ratings.groupBy(USER).agg(F.avg("stars").alias("user_mean"), F.count_distinct(ITEM).alias("c"))
+    places = users.select(USER, "user_mean", F.explode(F.sequence(F.lit(1), (F.col("c") + k).cast("int"))).alias("place"))
+    unrated = places.join(ranked_businesses(ratings), "place").join(rated, [USER, ITEM], "left_anti")
     return (
-        scored.withColumn("rank", F.row_number().over(order))
+        unrated.withColumn("rank", F.row_number().over(Window.partitionBy(USER).orderBy("place")))
         .where(F.col("rank") <= k)
-        .select(USER, "rank", ITEM, "prediction")
+        .select(USER, "rank", ITEM, (F.col("user_mean") + F.col("effect")).alias("prediction"))
     )

@@ -137,7 +137,7 @@ def cf_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     errors = scored.select((scored["stars"] - scored["prediction"]).alias("e")).selectExpr(
         "abs(e) AS abs_error"
     )
-    return ev.error_summary(errors)
+    return ev.error_summary(errors, decimals=ev.BAND_DECIMALS)
 
 
 # --- evaluation of a prediction file -------------------------------------------
@@ -401,7 +401,7 @@ def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     train = with_features(
         rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
     )
-    key = f"{stable_key(folder)}-{params_key(params)}"
+    key = f"{stable_key(folder, Tables(spark, folder).fingerprint())}-{params_key(params)}"
     path = stable_dir(spark, "rating_model", key)
     model = train_model(train, params, model_path=path)
     scored = predict(model, train)
@@ -478,16 +478,7 @@ def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_top_k(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten recommendations per user among unrated businesses whose rater set
-    has Jaccard similarity of at least 0.1 with that of a business the user
-    rated, ranked by the rating model."""
-    from starlit.operators.model import train_rating_model as train_model
+    """The ten businesses with the highest predicted rating among all that a user has not rated."""
     from starlit.operators.recommend import recommend_top_k as recommend
 
-    t = Tables(spark, folder)
-    with_features = _feature_rows(t)
-    train = with_features(
-        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
-    )
-    model = train_model(train)
-    return recommend(_cf(t), model, with_features, k=10)
+    return recommend(rt.training_ratings(Tables(spark, folder).train_ratings()))

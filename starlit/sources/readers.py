@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlit.sources.schemas import RATINGS_CSV, TABLE_SCHEMAS
@@ -62,6 +63,14 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return read_source(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
 
+    def fingerprint(self) -> int:
+        """A number that changes when a file of the rating model's tables does."""
+        total = 0
+        for name in ("train_ratings", "score_pairs", "user_profiles", "business_profiles", "review_records"):
+            files = self.read(name).select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+            total = total * 31 + (files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] or 0)
+        return int(total)
+
     def train_ratings(self) -> DataFrame:
         return self.read("train_ratings")
 

@@ -1,65 +1,16 @@
-"""Recommendation candidates against a brute-force set computation, and the
-shape of the ranked output."""
+"""Recommendations against a ranking of every unrated business."""
 
-from itertools import combinations
+from starlit.operators.recommend import recommend_top_k
 
-from pyspark.sql import functions as F
+# Made-up ratings: user -> stars by business.
+RATED = {"a": {"P": 5, "Q": 1}, "b": {"P": 4, "Q": 2, "R": 5}, "c": {"R": 4, "S": 3}, "d": {"T": 1}}
 
-from starlit.operators import cf
-from starlit.operators.recommend import recommendation_candidates
-from starlit.plans import jobs
 
-# Made-up ratings: user -> businesses rated.
-RATED = {
-    "a": "PQ",
-    "b": "PQR",
-    "c": "QR",
-    "d": "S",
-    "e": "ST",
-    "f": "PT",
-}
-
-
-def test_candidates_match_brute_force(spark):
-    rows = []
-    for n, (user, items) in enumerate(sorted(RATED.items())):
-        for k, item in enumerate(items):
-            rows.append((n * 10 + k, user, item, 4.0))
-    rows.append((99, "a", "P", 2.0))  # a repeated pair counts once
-    ratings = spark.createDataFrame(rows, "line_no bigint, user_id string, business_id string, stars double")
-    raters = {}
-    for user, items in RATED.items():
-        for item in items:
-            raters.setdefault(item, set()).add(user)
-    similar = {
-        (x, y)
-        for x, y in combinations(sorted(raters), 2)
-        if len(raters[x] & raters[y]) / len(raters[x] | raters[y]) >= 0.3
-    }
-    edges = similar | {(y, x) for x, y in similar}
-    expected = {
-        (user, cand)
-        for user, items in RATED.items()
-        for item in items
-        for src, cand in edges
-        if src == item and cand not in items
-    }
-    got = {
-        (r.user_id, r.business_id)
-        for r in recommendation_candidates(cf.CFInputs.from_ratings(ratings), min_jaccard=0.3).collect()
-    }
-    assert got == expected
-
-
-def test_ranked_output(spark, data_root):
-    folder = f"{data_root}/sf0.001"
-    recs = jobs.recommend_top_k(spark, folder).cache()
-    assert recs.columns == ["user_id", "rank", "business_id", "prediction"]
-    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("m"), F.min("rank").alias("lo"))
-    assert per_user.where((F.col("n") != F.col("m")) | (F.col("lo") != 1) | (F.col("n") > 10)).count() == 0
-    train = spark.read.parquet(f"{folder}/train_ratings.parquet").where("stars BETWEEN 1 AND 5")
-    assert recs.join(train, ["user_id", "business_id"], "left_semi").count() == 0
-    rows = sorted(recs.collect(), key=lambda r: (r.user_id, r.rank))
-    for prev, cur in zip(rows, rows[1:]):
-        if prev.user_id == cur.user_id:
-            assert prev.prediction >= cur.prediction
+def test_top_two_match_brute_force(spark):
+    rows = [(u, b, float(s)) for u, own in RATED.items() for b, s in own.items()]
+    mean = sum(s for *_, s in rows) / len(rows)
+    of = {b: [s for _, x, s in rows if x == b] for _, b, _ in rows}
+    effect = {b: (sum(s) - len(s) * mean) / (len(s) + 10) for b, s in of.items()}
+    expected = {(u, n + 1, b) for u, own in RATED.items() for n, b in enumerate(sorted(of.keys() - own.keys(), key=lambda b: (-effect[b], b))[:2])}
+    got = recommend_top_k(spark.createDataFrame(rows, "user_id string, business_id string, stars double"), 2)
+    assert {(r.user_id, r.rank, r.business_id) for r in got.collect()} == expected
