@@ -20,7 +20,9 @@ from starlit.session import run_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judge_quality(docs, learn_references(docs)).where("kept").select(docs.columns)
+    judged = judge_quality(docs, learn_references(docs))
+    # A filter on the verdict alone would be moved down and work out every measure many times.
+    return judged.withColumn("_held", F.rand(0)).where(F.col("kept") & (F.col("_held") >= 0)).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
