@@ -34,7 +34,7 @@ CLASSES = ("[A-Z]", "[0-9]", r"[\x20\x09-\x0D]", SYMBOLS, r"""[!"'()+,\-./:;=?@\
 
 
 def _class_counts(text: Column) -> Column:
-    return F.array(F.length(text), *[F.regexp_count(text, F.lit(c)) for c in CLASSES])
+    return F.array(F.length(text), *[F.length(text) - F.length(F.regexp_replace(text, f"{c}+", "")) for c in CLASSES])
 
 
 def _class_shares(counts: Column) -> Column:
@@ -48,22 +48,19 @@ def _class_shares(counts: Column) -> Column:
 def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``of_lang, classes, common, shares``: a row for each language with enough text; null is a language."""
     known = docs.select(F.col(f"`{lang}`").alias("of_lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    counts = known.select("of_lang", _class_counts(F.col("text")).alias("n"))
+    counts = known.select("of_lang", _class_counts(F.col("text")).alias("n"), F.size(words(F.col("text"))).alias("n_words"))
     sums = F.array(*[F.sum(F.get("n", F.lit(i))) for i in range(len(CLASSES) + 1)])
-    classes = counts.groupBy("of_lang").agg(sums.alias("n")).where(F.get("n", F.lit(0)) > 0).select("of_lang", _class_shares(F.col("n")).alias("classes"))
-
-    said = known.select("of_lang", F.explode_outer(words(F.col("text"))).alias("word")).groupBy("of_lang", "word").agg(F.count("word").alias("n"))
-    totals = said.groupBy(F.col("of_lang").alias("in_lang")).agg(F.sum("n").alias("all_n"))
-    whole = totals.agg(F.sum("all_n").alias("whole"))
-    large = totals.crossJoin(F.broadcast(whole)).where((F.col("all_n") > 0) & (F.col("all_n") >= SMALLEST_LANGUAGE * F.col("whole")))
-    top = said.withColumn("rank", F.row_number().over(Window.partitionBy("of_lang").orderBy(F.desc("n"), "word"))).where((F.col("rank") <= COMMON_WORDS) & F.col("word").isNotNull())
-    common = (
-        top.groupBy("of_lang")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
-        .join(F.broadcast(large), F.col("of_lang").eqNullSafe(F.col("in_lang")))
-        .select(F.col("of_lang").alias("named"), F.col("top.word").alias("common"), F.transform("top.n", lambda n: n / F.col("all_n")).alias("shares"))
+    # This window holds one row per language.
+    everything = Window.orderBy("of_lang").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = counts.groupBy("of_lang").agg(sums.alias("n"), F.sum("n_words").alias("all_n")).withColumn("whole", F.sum("all_n").over(everything))
+    large = totals.where((F.col("all_n") > 0) & (F.col("all_n") >= SMALLEST_LANGUAGE * F.col("whole"))).select("of_lang", "all_n", _class_shares(F.col("n")).alias("classes"))
+
+    said = known.select(F.col("of_lang").alias("named"), F.explode_outer(words(F.col("text"))).alias("word")).groupBy("named", "word").agg(F.count("word").alias("n"))
+    top = said.withColumn("rank", F.row_number().over(Window.partitionBy("named").orderBy(F.desc("n"), "word"))).where((F.col("rank") <= COMMON_WORDS) & F.col("word").isNotNull())
+    common = top.groupBy("named").agg(F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
+    return common.join(F.broadcast(large), F.col("of_lang").eqNullSafe(F.col("named"))).select(
+        "of_lang", "classes", F.col("top.word").alias("common"), F.transform("top.n", lambda n: n / F.col("all_n")).alias("shares")
     )
-    return classes.join(F.broadcast(common), F.col("of_lang").eqNullSafe(F.col("named"))).drop("named")
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -73,6 +70,12 @@ def divergence(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(both, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 
 
+def _with_later(hashes: Column, steps: int) -> Column:
+    """Each hash combined with the one ``steps`` after it; the last ones have none and go."""
+    pairs = F.greatest(F.size(hashes) - steps, F.lit(0))
+    return F.zip_with(F.slice(hashes, F.lit(1), pairs), F.slice(hashes, F.lit(steps + 1), pairs), lambda a, b: F.xxhash64(a, b))
+
+
 def _repeated_words(windows: Column) -> Column:
     """Words in windows that come twice or more; ``windows`` has the hash of each window, in order."""
     ranked = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -102,16 +105,16 @@ def judge_quality(docs: DataFrame, references: DataFrame, text: str = "text", la
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = rows.select("row", "text", "classes", "common", "shares", words(F.col("text")).alias("words"), filled.alias("lines"), _class_counts(F.col("text")).alias("counts"))
     n = F.size("words")
-    at = lambda i, k: F.get("words", i + k)
-    windows = F.when(n >= WINDOW, F.transform(F.sequence(F.lit(0), n - WINDOW), lambda i: F.xxhash64(*[at(i, k) for k in range(WINDOW)])))
     # Each common word is spelled as one letter, so that counting it is counting a letter.
     letters = F.array(*[F.lit(x) for x in ["", *LETTERS]])
     known = F.array_join(F.transform("words", lambda w: F.get(letters, F.array_position("common", w).cast("int"))), "")
     hashed = split.select(
-        "row", "classes", "common", "shares", "counts", n.cast("long").alias("n_words"), windows.alias("windows"), F.when(n >= COMPARED_WORDS, known).alias("known"),
+        "row", "classes", "common", "shares", "counts", n.cast("long").alias("n_words"), F.transform("words", lambda w: F.xxhash64(w)).alias("windows"), F.when(n >= COMPARED_WORDS, known).alias("known"),
         (F.length("text") - F.get("counts", F.lit(3))).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
+    for steps in (1, 2, 4):  # hashes of two words, of four, of a window
+        hashed = hashed.withColumn("windows", _with_later(F.col("windows"), steps))
     repeated = F.when(F.size("windows") > F.size(F.array_distinct("windows")), _repeated_words(F.col("windows"))).otherwise(0)
     own = F.transform("common", lambda c, i: (F.length("known") - F.length(F.replace("known", F.get(letters, i + 1), F.lit("")))) / F.col("n_words"))
     rest = lambda shares: F.concat(shares, F.array(F.greatest(1 - F.aggregate(shares, F.lit(0.0), lambda s, x: s + x), F.lit(0.0))))
