@@ -29,18 +29,25 @@ MOST_CLASS_DISTANCE = 0.3
 MOST_WORD_DISTANCE = 0.45
 
 SYMBOLS = r"[#*$%&|<>]"
-#: Upper-case letters, digits, white space, symbols, other ASCII marks, characters beyond ASCII; the rest are lower-case letters.
-CLASSES = ("[A-Z]", "[0-9]", r"[\x20\x09-\x0D]", SYMBOLS, r"""[!"'()+,\-./:;=?@\[\\\]^_`{}~]""", r"[^\x00-\x7F]")
+SPACES = r"[\x20\x09-\x0D]"
+#: Upper-case letters, digits, symbols, other ASCII marks, characters beyond ASCII; white space comes before them, and the rest are lower-case letters.
+CLASSES = ("[A-Z]", "[0-9]", SYMBOLS, r"""[!"'()+,\-./:;=?@\[\\\]^_`{}~]""", r"[^\x00-\x7F]")
 
 
-def _class_counts(text: Column) -> Column:
-    return F.array(F.length(text), *[F.length(text) - F.length(F.regexp_replace(text, f"{c}+", "")) for c in CLASSES])
+def _count_classes(rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``counts``: its length, its white space, and its characters of each class."""
+    # Most of a text is lower-case letters, then spaces: the other classes are counted in what is left without them.
+    without = lambda c, chars: F.regexp_replace(c, f"{chars}+", "")
+    rare = rows.withColumns({"_length": F.length("text"), "_rare": without("text", "[a-z]")}).drop("text")
+    marks = rare.withColumn("_marks", without("_rare", SPACES))
+    counts = F.array("_length", F.length("_rare") - F.length("_marks"), *[F.length("_marks") - F.length(without("_marks", c)) for c in CLASSES])
+    return marks.withColumn("counts", counts).drop("_length", "_rare", "_marks")
 
 
 def _class_shares(counts: Column) -> Column:
     """Shares of the classes from the length and the counts of all but the last."""
     length = F.get(counts, F.lit(0))
-    listed = F.slice(counts, 2, len(CLASSES))
+    listed = F.slice(counts, 2, len(CLASSES) + 1)
     rest = length - F.aggregate(listed, F.lit(0).cast("long"), lambda a, n: a + n)
     return F.transform(F.concat(listed, F.array(rest)), lambda n: n / length)
 
@@ -48,8 +55,8 @@ def _class_shares(counts: Column) -> Column:
 def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``of_lang, classes, common, shares``: a row for each language with enough text; null is a language."""
     known = docs.select(F.col(f"`{lang}`").alias("of_lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    counts = known.select("of_lang", _class_counts(F.col("text")).alias("n"), F.size(words(F.col("text"))).alias("n_words"))
-    sums = F.array(*[F.sum(F.get("n", F.lit(i))) for i in range(len(CLASSES) + 1)])
+    counts = _count_classes(known.select("of_lang", "text", F.size(words(F.col("text"))).alias("n_words")))
+    sums = F.array(*[F.sum(F.get("counts", F.lit(i))) for i in range(len(CLASSES) + 2)])
     # This window holds one row per language.
     everything = Window.orderBy("of_lang").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = counts.groupBy("of_lang").agg(sums.alias("n"), F.sum("n_words").alias("all_n")).withColumn("whole", F.sum("all_n").over(everything))
@@ -76,15 +83,17 @@ def _with_later(hashes: Column, steps: int) -> Column:
     return F.zip_with(F.slice(hashes, F.lit(1), pairs), F.slice(hashes, F.lit(steps + 1), pairs), lambda a, b: F.xxhash64(a, b))
 
 
-def _repeated_words(windows: Column) -> Column:
-    """Words in windows that come twice or more; ``windows`` has the hash of each window, in order."""
-    ranked = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    # Equal windows stand side by side once sorted: each is compared with its neighbours.
-    none = F.array(F.struct(F.lit(None).cast("long").alias("h"), F.lit(None).cast("int").alias("i")))
-    before, after = F.concat(none, ranked), F.concat(F.slice(ranked, F.lit(2), F.size(ranked)), none)
-    beside = F.zip_with(F.zip_with(ranked, after, lambda a, b: F.struct(a["h"].alias("h"), a["i"].alias("i"), b["h"].alias("next"))), F.slice(before, F.lit(1), F.size(ranked)), lambda a, b: F.when((a["h"] == a["next"]) | (a["h"] == b["h"]), a["i"]))
-    starts = F.array_sort(F.array_compact(beside))
-    gaps = F.zip_with(starts, F.slice(starts, F.lit(2), F.size(starts) + 1), lambda a, b: F.coalesce(F.least(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
+def _repeated_starts(ranked: Column) -> Column:
+    """Where windows start that come twice or more, in order; ``ranked`` has the hash and place of each window, sorted."""
+    # Equal windows stand side by side once sorted.
+    last = F.size(ranked) - 1
+    beside = F.zip_with(F.slice(ranked, F.lit(1), last), F.slice(ranked, F.lit(2), last), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])))
+    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(beside))))
+
+
+def _covered_words(starts: Column) -> Column:
+    """Words in the windows that start at ``starts``."""
+    gaps = F.zip_with(starts, F.slice(starts, F.lit(2), F.size(starts)), lambda a, b: F.coalesce(F.least(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
     return F.aggregate(gaps, F.lit(0), lambda s, x: s + x)
 
 
@@ -103,19 +112,24 @@ def judge_quality(docs: DataFrame, references: DataFrame, text: str = "text", la
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     rows = packed(docs, text=value, lang=F.col(f"`{lang}`")).join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = rows.select("row", "text", "classes", "common", "shares", words(F.col("text")).alias("words"), filled.alias("lines"), _class_counts(F.col("text")).alias("counts"))
+    hashes = lambda said: F.transform(said, lambda w: F.xxhash64(w))
+    split = _count_classes(rows.select("row", "text", "classes", hashes("common").alias("common"), "shares", hashes(words(F.col("text"))).alias("words"), filled.alias("lines")))
     n = F.size("words")
     # Each common word is spelled as one letter, so that counting it is counting a letter.
     letters = F.array(*[F.lit(x) for x in ["", *LETTERS]])
     known = F.array_join(F.transform("words", lambda w: F.get(letters, F.array_position("common", w).cast("int"))), "")
     hashed = split.select(
-        "row", "classes", "common", "shares", "counts", n.cast("long").alias("n_words"), F.transform("words", lambda w: F.xxhash64(w)).alias("windows"), F.when(n >= COMPARED_WORDS, known).alias("known"),
-        (F.length("text") - F.get("counts", F.lit(3))).cast("long").alias("word_chars"),
+        "row", "classes", "common", "shares", "counts", n.cast("long").alias("n_words"), F.col("words").alias("windows"), F.when(n >= COMPARED_WORDS, known).alias("known"),
+        (F.get("counts", F.lit(0)) - F.get("counts", F.lit(1))).cast("long").alias("word_chars"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     )
     for steps in (1, 2, 4):  # hashes of two words, of four, of a window
         hashed = hashed.withColumn("windows", _with_later(F.col("windows"), steps))
-    repeated = F.when(F.size("windows") > F.size(F.array_distinct("windows")), _repeated_words(F.col("windows"))).otherwise(0)
+    # Each step is a column of its own, as Spark works out an expression anew wherever a function over arrays uses it.
+    ranked = F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    hashed = hashed.withColumn("ranked", F.when(F.size("windows") > F.size(F.array_distinct("windows")), ranked)).drop("windows")
+    hashed = hashed.withColumn("starts", _repeated_starts(F.col("ranked"))).drop("ranked")
+    repeated = F.coalesce(_covered_words(F.col("starts")), F.lit(0))
     own = F.transform("common", lambda c, i: (F.length("known") - F.length(F.replace("known", F.get(letters, i + 1), F.lit("")))) / F.col("n_words"))
     rest = lambda shares: F.concat(shares, F.array(F.greatest(1 - F.aggregate(shares, F.lit(0.0), lambda s, x: s + x), F.lit(0.0))))
     measured = hashed.select(

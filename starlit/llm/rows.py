@@ -26,7 +26,7 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 
 def words(text: Column) -> Column:
     """The words of a text in order; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
 
 
 def uniform(seed: int, *key: Column) -> Column:
