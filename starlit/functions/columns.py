@@ -70,9 +70,3 @@ def attribute_flag(attributes: str | Column, key: str) -> Column:
 def absolute_error(truth: str | Column = "stars", prediction: str | Column = "prediction") -> Column:
     """|truth - prediction|."""
     return F.abs(col(truth) - col(prediction))
-
-
-def safe_ratio(numerator: Column, denominator: Column, default: float | None = None) -> Column:
-    """numerator / denominator, or ``default`` when the denominator is 0 or null."""
-    ratio = F.try_divide(numerator, denominator)
-    return ratio if default is None else F.coalesce(ratio, F.lit(default))

@@ -330,11 +330,12 @@ def _with_mean_gap(cf: CFInputs, needed: DataFrame, params: CFParams) -> DataFra
     )
 
 
-def _weights(cf: CFInputs, candidates: DataFrame, params: CFParams) -> DataFrame:
-    """``i, j, n_common, weight`` for the distinct (business, neighbour) pairs of ``candidates``."""
+def _weights(cf: CFInputs, pairs: DataFrame, candidates: DataFrame, params: CFParams) -> DataFrame:
+    """``i, j, n_common, weight`` for the distinct (business, neighbour) pairs of ``candidates``, those of ``pairs``."""
     needed = _needed_pairs(candidates)
     centered = _centered(cf)
-    requested = needed.select(F.col("i").alias(ITEM)).distinct()
+    # Every warm pair has a candidate, so these are the businesses of ``needed``, without its join.
+    requested = warm_pairs(cf, pairs).select(ITEM).distinct()
     stats = _pair_stats(centered, requested, cf.hot_users())
     with_gap = _with_mean_gap(cf, needed, params).select(
         "*", F.least("i", "j").alias("a"), F.greatest("i", "j").alias("b")
@@ -348,7 +349,7 @@ def _weights(cf: CFInputs, candidates: DataFrame, params: CFParams) -> DataFrame
 
 def item_similarity(cf: CFInputs, pairs: DataFrame, params: CFParams = CFParams()) -> DataFrame:
     """The weight of each distinct (business to score, candidate neighbour)."""
-    weights = _weights(cf, neighbor_candidates(cf, pairs), params)
+    weights = _weights(cf, pairs, neighbor_candidates(cf, pairs), params)
     return weights.select(
         F.col("i").alias(ITEM), F.col("j").alias("neighbor_id"), "n_common", "weight"
     )
@@ -356,7 +357,7 @@ def item_similarity(cf: CFInputs, pairs: DataFrame, params: CFParams = CFParams(
 
 def _ranked(cf: CFInputs, pairs: DataFrame, params: CFParams) -> DataFrame:
     candidates = neighbor_candidates(cf, pairs)
-    weights = _weights(cf, candidates, params).select(
+    weights = _weights(cf, pairs, candidates, params).select(
         F.col("i").alias(ITEM), F.col("j").alias("neighbor_id"), "weight"
     )
     order = Window.partitionBy(USER, ITEM).orderBy(

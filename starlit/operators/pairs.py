@@ -9,10 +9,8 @@ buckets; its left rows each go to one bucket (by a hash of a spread column)
 and its right rows are copied to every bucket.  Other keys keep one bucket
 and are not copied.
 
-The hot-key table is built from per-key row counts.  Its threshold is at
-least ``hot_rows`` and at least ``total rows / max_keys``, so the table has
-at most ``max_keys`` rows whatever the data size; that bound is what makes
-broadcasting it safe, and with it each side of the join is shuffled once.
+The threshold is the same at every size of the data.  The hot-key table is
+joined like any other, so AQE broadcasts it only when it is small.
 
 The join uses a fixed partition count (``spark.sql.shuffle.partitions``)
 because its output is much larger than its input, which is what AQE would
@@ -27,33 +25,16 @@ from pyspark.sql import functions as F
 # Rows per key above which a key is spread over several tasks.
 HOT_ROWS = 5000
 
-# Largest number of hot keys; the threshold rises with the data to keep it.
-MAX_HOT_KEYS = 100_000
-
 
 def join_partitions(df: DataFrame) -> int:
     """Partition count for joins whose output is much larger than their input."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(
-    counts: DataFrame,
-    key: str | list[str],
-    count_col: str = "n",
-    hot_rows: int = HOT_ROWS,
-    max_keys: int = MAX_HOT_KEYS,
-) -> DataFrame:
-    """``key, _buckets`` for keys whose count exceeds the threshold.
-
-    One aggregate over ``counts`` gives the total; the result has at most
-    ``max_keys`` rows.
-    """
+def hot_keys(counts: DataFrame, key: str | list[str], count_col: str = "n", hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``key, _buckets`` for keys with more than ``hot_rows`` rows."""
     keys = [key] if isinstance(key, str) else list(key)
-    total = counts.agg(F.sum(count_col)).first()[0] or 0
-    threshold = max(hot_rows, -(-int(total) // max_keys))
-    return counts.where(F.col(count_col) > F.lit(threshold)).select(
-        *keys, F.ceil(F.col(count_col) / F.lit(threshold)).cast("int").alias("_buckets")
-    )
+    return counts.where(F.col(count_col) > hot_rows).select(*keys, F.ceil(F.col(count_col) / hot_rows).cast("int").alias("_buckets"))
 
 
 def key_counts(df: DataFrame, key: str | list[str]) -> DataFrame:
@@ -79,7 +60,6 @@ def pair_join(
     keys = [key] if isinstance(key, str) else list(key)
     if hot is None:
         hot = hot_keys(key_counts(right, keys), keys)
-    hot = F.broadcast(hot)
     n = join_partitions(left)
     spread_col = F.col(spread) if isinstance(spread, str) else spread
     salted_left = left.join(hot, keys, "left").withColumn(

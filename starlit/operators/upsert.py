@@ -72,20 +72,9 @@ def merge_ratings(table_path: str, batch: DataFrame) -> DataFrame:
     return spark.read.parquet(target).select(*KEYED_COLUMNS)
 
 
-def merge_batches(table_path: str, batches: list[DataFrame]) -> DataFrame:
-    """Merge several batches in order; returns the final snapshot."""
-    result = None
-    for batch in batches:
-        result = merge_ratings(table_path, batch)
-    if result is None:
-        raise ValueError("no batches to merge")
-    return result
-
-
 RATINGS_UPSERT_SQL = """
 SELECT user_id, business_id, arg_max(stars, line_no) AS stars, max(line_no) AS line_no
 FROM train_ratings
 WHERE stars IS NOT NULL AND NOT isnan(stars) AND stars BETWEEN 1 AND 5
 GROUP BY user_id, business_id
 """
-

@@ -37,16 +37,6 @@ def load_train_ratings(ratings: DataFrame, table_path: str, quarantine_path: str
     return ratings.sparkSession.read.parquet(table_path)
 
 
-def newest_user_profiles(users: DataFrame) -> DataFrame:
-    """The newest record of each user, columns in the profile-table order."""
-    return latest_per_key(users, "user_id")
-
-
-def newest_business_profiles(businesses: DataFrame) -> DataFrame:
-    """The newest record of each business, nulls, empty maps and raw text kept."""
-    return latest_per_key(businesses, "business_id")
-
-
 def load_profiles(profiles: DataFrame, key: str, table_path: str) -> DataFrame:
     """Write the newest record per ``key`` as a table, replacing earlier output."""
     latest_per_key(profiles, key).write.mode("overwrite").parquet(table_path)

@@ -61,13 +61,18 @@ class Tables:
         return f"{self.folder.rstrip('/')}/{name}.{self.fmt}"
 
     def read(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
+        """The table; using ``line_no`` of a JSON record that has none is an error, as the newest record could not be told."""
+        table = read_source(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
+        if self.fmt != "json" or "line_no" not in table.columns:
+            return table
+        missing = F.raise_error(F.lit(f"{name}: every JSON record needs line_no, its place in the file")).cast("long")
+        return table.withColumn("line_no", F.coalesce("line_no", missing))
 
     def fingerprint(self) -> int:
         """A number that changes when a file of the rating model's tables does."""
         total = 0
         for name in ("train_ratings", "score_pairs", "user_profiles", "business_profiles", "review_records"):
-            files = self.read(name).select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+            files = read_source(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt).select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
             total = total * 31 + (files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] or 0)
         return int(total)
 

@@ -33,8 +33,8 @@ def test_multi_column_keys_and_default_hot_table(spark):
     assert "_salt" not in salted.columns
 
 
-def test_hot_key_table_is_bounded(spark):
-    counts = spark.createDataFrame([(f"k{i}", 10) for i in range(50)], "k string, n long")
-    # The threshold rises to total / max_keys = 500 / 5 = 100, above every count.
-    assert hot_keys(counts, "k", hot_rows=2, max_keys=5).count() == 0
-    assert hot_keys(counts, "k", hot_rows=2, max_keys=1000).count() == 50
+def test_hot_keys_do_not_depend_on_the_other_keys(spark):
+    # One key over the threshold stays hot among any number of others.
+    for others in (5, 5000):
+        counts = spark.range(others).selectExpr("concat('k', id) AS k", "10L AS n").union(spark.createDataFrame([("h", 41)], "k string, n long"))
+        assert [tuple(r) for r in hot_keys(counts, "k", hot_rows=10).collect()] == [("h", 5)]
