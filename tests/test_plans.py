@@ -12,7 +12,7 @@ def test_cf_plan(spark, data_root):
     plan = _plan(jobs.cf_predict(spark, f"{data_root}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    assert "PushedFilters: [IsNotNull(stars), Not(IsNaN(stars))" in plan or "IsNotNull(stars)" in plan
+    assert "PushedFilters: [IsNotNull(stars), GreaterThanOrEqual(stars,1.0), LessThanOrEqual(stars,5.0)" in plan
     assert "ReadSchema: struct<user_id:string,business_id:string>" in plan
     assert "WindowGroupLimit" in plan
 
