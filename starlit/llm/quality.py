@@ -5,6 +5,11 @@ seven classes of characters, and those of its most common words.  A document
 whose shares are far from its language's, by Jensen-Shannon distance, is
 rejected.  Short documents and rare languages are not judged that way, as
 their shares say little.
+
+The common words are only part of a text, so one without any of them is at a
+distance that depends on the language.  Half of it is allowed, and more in a short
+text, whose shares vary by chance.  That variation is smaller for the share of
+all common words together, which tells short texts that lack them.
 """
 
 from __future__ import annotations
@@ -26,7 +31,9 @@ SMALLEST_LANGUAGE = 0.001
 COMMON_WORDS = 30
 LETTERS = string.ascii_letters[:COMMON_WORDS]
 MOST_CLASS_DISTANCE = 0.3
-MOST_WORD_DISTANCE = 0.45
+#: What chance adds to the squared distance of a text, times its words: over all common words, and over them as one.
+WORD_NOISE = 8
+COMMON_NOISE = 3
 
 SYMBOLS = r"[#*$%&|<>]"
 SPACES = r"[\x20\x09-\x0D]"
@@ -131,7 +138,9 @@ def judge_quality(docs: DataFrame, references: DataFrame, text: str = "text", la
     hashed = hashed.withColumn("starts", _repeated_starts(F.col("ranked"))).drop("ranked")
     repeated = F.coalesce(_covered_words(F.col("starts")), F.lit(0))
     own = F.transform("common", lambda c, i: (F.length("known") - F.length(F.replace("known", F.get(letters, i + 1), F.lit("")))) / F.col("n_words"))
-    rest = lambda shares: F.concat(shares, F.array(F.greatest(1 - F.aggregate(shares, F.lit(0.0), lambda s, x: s + x), F.lit(0.0))))
+    total = lambda shares: F.aggregate(shares, F.lit(0.0), lambda s, x: s + x)
+    rest = lambda shares: F.concat(shares, F.array(F.greatest(1 - total(shares), F.lit(0.0))))
+    halves = lambda shares: rest(F.array(total(shares)))
     measured = hashed.select(
         "row", "n_words", "word_chars", F.get("counts", F.lit(4)).cast("long").alias("n_symbols"), "n_dup_lines", repeated.cast("long").alias("n_repeat_words"),
         F.when(F.col("known").isNotNull(), F.struct(own.alias("own"), "shares")).alias("said"),
@@ -141,8 +150,11 @@ def judge_quality(docs: DataFrame, references: DataFrame, text: str = "text", la
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance",
         ((F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
         divergence(rest(F.col("said.own")), rest(F.col("said.shares"))).alias("word_distance"),
+        divergence(halves(F.col("said.own")), halves(F.col("said.shares"))).alias("common_distance"),
+        divergence(F.array(F.lit(0.0), F.lit(1.0)), halves(F.col("said.shares"))).alias("without_common"),
     )
-    far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
+    allowed = lambda noise: F.sqrt(F.pow(F.col("without_common") / 2, F.lit(2)) + noise / F.greatest("n_words", F.lit(COMPARED_WORDS)))
+    far = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (F.col("word_distance") > allowed(WORD_NOISE)) | (F.col("common_distance") > allowed(COMMON_NOISE))
     return unpacked(
         judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))),
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "class_distance", "word_distance", "kept",

@@ -103,6 +103,21 @@ def test_quality_measures_match_brute_force(docs):
         assert r.base_failed == (len(w) < 20 or 100 * len(repeated) > 30 * len(w))
 
 
+def speech(seed: int, lang: str, n: int) -> str:
+    """A made-up text: a quarter of its words are the 30 common ones of its language, the others are rare."""
+    r = random.Random(seed)
+    name = lambda k: lang + "".join(VOWELS[int(c)] for c in f"{k:o}")
+    return " ".join(name(r.randrange(30) if r.random() < 0.25 else r.randrange(100, 4000)) for _ in range(n))
+
+
+def test_texts_without_the_common_words_are_rejected(spark):
+    own = [(f"own {n} {i}", speech(1000 * n + i, lang, n), lang) for n in (55, 150, 2000) for i in range(20) for lang in ("q", "v")]
+    foreign = [(f"foreign {n}", speech(n, "v", n), "q") for n in (55, 80, 150, 400, 2000)]
+    docs = spark.createDataFrame(own + foreign, "doc_id string, text string, lang string")
+    judged = quality.judge_quality(docs, quality.learn_references(docs.where("doc_id like 'own%'"))).collect()
+    assert [r.doc_id for r in judged if r.kept != r.doc_id.startswith("own")] == []
+
+
 def test_languages_are_told_apart(spark):
     say = lambda seed, of: " ".join(random.Random(seed).choices(of, k=40))
     rows = [(i, say(i, ["the", "and", "with", "thing"]), "en") for i in range(9)] + [(i, say(i, ["der", "und", "nicht", "für"]), "de") for i in range(10, 19)]
