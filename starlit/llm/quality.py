@@ -20,14 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlit.llm.rows import packed, unpacked, words
+from starlit.session import run_dir
 
 WINDOW = 8
 FEWEST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 #: Documents with fewer words are not compared with a reference.
 COMPARED_WORDS = 50
-#: A language needs this share of all words for a reference, so there are 1,000 references at most.
-SMALLEST_LANGUAGE = 0.001
+#: A language needs this many words for a reference, however many other languages have.
+LANGUAGE_WORDS = 5_000
 COMMON_WORDS = 30
 LETTERS = string.ascii_letters[:COMMON_WORDS]
 MOST_CLASS_DISTANCE = 0.3
@@ -60,21 +61,27 @@ def _class_shares(counts: Column) -> Column:
 
 
 def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``of_lang, classes, common, shares``: a row for each language with enough text; null is a language."""
+    """``of_lang, classes, common, shares``: a row for each language with enough text; null is a language.
+
+    The rows are written to the shared folder, so that a join with them knows
+    their size: few are sent to every task, and many are joined by language.
+    """
+    spark = docs.sparkSession
     known = docs.select(F.col(f"`{lang}`").alias("of_lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     counts = _count_classes(known.select("of_lang", "text", F.size(words(F.col("text"))).alias("n_words")))
     sums = F.array(*[F.sum(F.get("counts", F.lit(i))) for i in range(len(CLASSES) + 2)])
-    # This window holds one row per language.
-    everything = Window.orderBy("of_lang").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = counts.groupBy("of_lang").agg(sums.alias("n"), F.sum("n_words").alias("all_n")).withColumn("whole", F.sum("all_n").over(everything))
-    large = totals.where((F.col("all_n") > 0) & (F.col("all_n") >= SMALLEST_LANGUAGE * F.col("whole"))).select("of_lang", "all_n", _class_shares(F.col("n")).alias("classes"))
+    totals = counts.groupBy("of_lang").agg(sums.alias("n"), F.sum("n_words").alias("all_n"))
+    large = totals.where(F.col("all_n") >= LANGUAGE_WORDS).select("of_lang", "all_n", _class_shares(F.col("n")).alias("classes"))
 
     said = known.select(F.col("of_lang").alias("named"), F.explode_outer(words(F.col("text"))).alias("word")).groupBy("named", "word").agg(F.count("word").alias("n"))
     top = said.withColumn("rank", F.row_number().over(Window.partitionBy("named").orderBy(F.desc("n"), "word"))).where((F.col("rank") <= COMMON_WORDS) & F.col("word").isNotNull())
     common = top.groupBy("named").agg(F.array_sort(F.collect_list(F.struct("rank", "word", "n"))).alias("top"))
-    return common.join(F.broadcast(large), F.col("of_lang").eqNullSafe(F.col("named"))).select(
+    learned = common.join(large, F.col("of_lang").eqNullSafe(F.col("named"))).select(
         "of_lang", "classes", F.col("top.word").alias("common"), F.transform("top.n", lambda n: n / F.col("all_n")).alias("shares")
     )
+    path = run_dir(spark, "references")
+    learned.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -117,7 +124,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, text: str = "text", la
     an empty input gives an empty result.  Columns of these names are replaced.
     """
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    rows = packed(docs, text=value, lang=F.col(f"`{lang}`")).join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("of_lang")), "left")
+    rows = packed(docs, text=value, lang=F.col(f"`{lang}`")).join(references, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     hashes = lambda said: F.transform(said, lambda w: F.xxhash64(w))
     split = _count_classes(rows.select("row", "text", "classes", hashes("common").alias("common"), "shares", hashes(words(F.col("text"))).alias("words"), filled.alias("lines")))

@@ -118,6 +118,17 @@ def test_texts_without_the_common_words_are_rejected(spark):
     assert [r.doc_id for r in judged if r.kept != r.doc_id.startswith("own")] == []
 
 
+def test_small_languages_are_judged_beside_a_large_one(spark):
+    small = [(i, speech(i, "q", 600), "q") for i in range(10)] + [(10, speech(10, "v", 600), "q")]
+    large = spark.range(100, 3100).select("id", F.lit(speech(11, "z", 3000)), F.lit("z"))
+    docs = spark.createDataFrame(small, "doc_id long, text string, lang string").union(large)
+    references = quality.learn_references(docs)
+    assert {r.of_lang for r in references.collect()} == {"q", "z"}
+    judged = quality.judge_quality(docs.where("lang = 'q'"), references)
+    assert "BroadcastHashJoin" in judged._jdf.queryExecution().executedPlan().toString()
+    assert [r.doc_id for r in judged.where("not kept").collect()] == [10]
+
+
 def test_languages_are_told_apart(spark):
     say = lambda seed, of: " ".join(random.Random(seed).choices(of, k=40))
     rows = [(i, say(i, ["the", "and", "with", "thing"]), "en") for i in range(9)] + [(i, say(i, ["der", "und", "nicht", "für"]), "de") for i in range(10, 19)]
