@@ -451,13 +451,11 @@ def hybrid_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Random search of boosted-tree settings by cross-validated error.
+    """Random search of boosted-tree settings: 100 of the full search space, each by ten-fold cross-validation.
 
-    The library default is 100 settings with 10 folds over the full search
-    space; this job runs a small budget (4 settings, 3 folds, shallow
-    models) so that it finishes in minutes on one machine.
+    Finished trials are kept under the shared folder, so a restarted search
+    over the same tables goes on where it stopped.
     """
-    from starlit.operators.model import ModelParams
     from starlit.operators.model import tune_rating_model as tune
 
     t = Tables(spark, folder)
@@ -465,15 +463,8 @@ def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     train = with_features(
         rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
     )
-    space = {
-        "step_size": (0.05, 0.2),
-        "max_iter": (5, 20),
-        "max_depth": (3, 5),
-        "min_instances_per_node": (1, 10),
-        "subsampling_rate": (0.5, 1.0),
-        "feature_subset": (0.5, 1.0),
-    }
-    _, trials = tune(train, num_trials=4, num_folds=3, seed=42, space=space, base=ModelParams(), parallelism=3)
+    work = stable_dir(spark, "tune_rating_model", stable_key(folder, t.fingerprint()))
+    _, trials = tune(train, num_trials=100, num_folds=10, seed=42, work_path=work)
     return trials
 
 
