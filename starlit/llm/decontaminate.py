@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlit.llm.rows import words
+from starlit.llm.rows import numbered, words
 
 SHINGLE = 5
 #: At a similarity of 0.8, 10 of 64 bits differ on average, and over 20 in 1 of 5,000 cases.
@@ -93,7 +93,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.at")).alias("first_word"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that hold no benchmark item; null keys stay."""
-    found = benchmark_matches(docs, benchmark, key, **options).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, F.col(f"`{key}`") == F.col("_found"), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+    """The rows that hold no benchmark item, whatever their keys are."""
+    rows = numbered(docs)
+    found = benchmark_matches(rows, benchmark, "_row", **options).select(F.col("doc_id").alias("_found")).distinct()
+    return rows.join(found, F.col("_row") == F.col("_found"), "left_anti").drop("_row")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlit.session import run_dir
+
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -24,6 +26,13 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*[F.col("row").getField(c).alias(c) for c in kept], *added)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with a number of its own in each, ``_row``; stored, as it would else change when worked out anew."""
+    path = run_dir(rows.sparkSession, "numbered")
+    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlit.llm.components import connected_components
+from starlit.llm.rows import numbered
 from starlit.session import shared_dir
 
 
@@ -141,6 +142,8 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents without those whose component has one with a smaller key; null keys stay."""
-    others = near_duplicates(docs, key, **options).where("doc_id <> component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, F.col(f"`{key}`") == F.col("_other"), "left_anti")
+    """One row of each component: one with the smallest key, or with a null key where there is no other."""
+    rows = numbered(docs)
+    place = F.struct(F.col(f"`{key}`").isNull().alias("unnamed"), F.col(f"`{key}`").alias("key"), "_row")
+    others = near_duplicates(rows.withColumn("_place", place), "_place", **options).where("doc_id <> component_id").select(F.col("doc_id._row").alias("_other"))
+    return rows.join(others, F.col("_row") == F.col("_other"), "left_anti").drop("_row")

@@ -164,3 +164,12 @@ def test_benchmark_passages_are_found(spark, docs):
     assert {(r.doc_id, r.item_id, r.first_word) for r in found if r.similarity == 1} == {(1, 1, 30), (3, 1, 0)}
     assert all(r.similarity >= 0.8 for r in found) and 2 not in {r.doc_id for r in found}
     assert decontaminate.benchmark_matches(docs, held.limit(0)).count() == 0
+
+
+def test_rows_are_dropped_whatever_their_keys(spark):
+    a, b, c = prose(21, 200), prose(22, 200), prose(23, 200)
+    docs = spark.createDataFrame([(1, a), (1, a), (None, a), (2, b), (2, c), (None, b), (None, None)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (2, c), (None, None)])
+    clean = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, b)], "item_id long, text string"))
+    assert Counter(map(tuple, clean.collect())) == Counter([(1, a), (1, a), (None, a), (2, c), (None, None)])
