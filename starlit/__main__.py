@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from starlit.operators.model import ModelParams
+from starlit.operators.boosting import BoostParams
 from starlit.plans.hybrid import HybridConfig, hybrid_predict
 from starlit.session import build_session
 from starlit.sources.readers import Tables
@@ -21,12 +21,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
     parser.add_argument("--master", default=None, help="Spark master; default: the cluster's")
     parser.add_argument("--alpha", type=float, default=HybridConfig().alpha)
-    parser.add_argument("--trees", type=int, default=ModelParams().max_iter)
-    parser.add_argument("--depth", type=int, default=ModelParams().max_depth)
+    parser.add_argument("--trees", type=int, default=BoostParams().trees)
+    parser.add_argument("--depth", type=int, default=BoostParams().depth)
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
-    config = HybridConfig(alpha=args.alpha, model=ModelParams(max_iter=args.trees, max_depth=args.depth))
+    config = HybridConfig(alpha=args.alpha, model=BoostParams(trees=args.trees, depth=args.depth))
     result = hybrid_predict(Tables(spark, args.tables, args.format), args.out, config)
     print(f"predictions: {result.predictions_path}")
     if result.metrics is not None:

@@ -376,52 +376,49 @@ def _feature_rows(tables: Tables):
     return lambda rows: attach_features(rows, uf, bf, rf)
 
 
+def _labelled_rows(tables: Tables) -> DataFrame:
+    """The usable training ratings with their features; ``label`` is the stars."""
+    train = rt.training_ratings(tables.train_ratings())
+    return _feature_rows(tables)(train.select("line_no", "user_id", "business_id", F.col("stars").alias("label")))
+
+
+def _model_path(tables: Tables, params) -> str:
+    """Where the model of these tables and settings is kept for every job that uses it."""
+    from starlit.operators.model import params_key
+
+    return stable_dir(tables.spark, "rating_model", f"{stable_key(tables.folder, tables.fingerprint())}-{params_key(params)}")
+
+
 def model_predict(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree predictions of every pair to score."""
     from starlit.operators.model import model_predict as predict
     from starlit.operators.model import train_rating_model
 
     t = Tables(spark, folder)
-    with_features = _feature_rows(t)
-    train = rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
-    model = train_rating_model(with_features(train))
-    scored = predict(model, with_features(t.score_pairs().select("user_id", "business_id")))
-    return scored.select("user_id", "business_id", "prediction")
+    model = train_rating_model(_labelled_rows(t))
+    return predict(model, _feature_rows(t)(t.score_pairs().select("user_id", "business_id")))
 
 
 def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit (or resume) the boosted-tree model; report its training fit and trees."""
-    from starlit.operators.model import ModelParams, params_key
+    from starlit.operators.model import PUBLISHED_PARAMS
     from starlit.operators.model import model_predict as predict
     from starlit.operators.model import train_rating_model as train_model
 
     t = Tables(spark, folder)
-    params = ModelParams()
-    with_features = _feature_rows(t)
-    train = with_features(
-        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
-    )
-    key = f"{stable_key(folder, Tables(spark, folder).fingerprint())}-{params_key(params)}"
-    path = stable_dir(spark, "rating_model", key)
-    model = train_model(train, params, model_path=path)
-    scored = predict(model, train)
-    trees = model.stages[-1].getNumTrees
-    return scored.agg(
+    path, train = _model_path(t, PUBLISHED_PARAMS), _labelled_rows(t)
+    model = train_model(train, PUBLISHED_PARAMS, model_path=path)
+    return predict(model, train).agg(
         F.count(F.lit(1)).cast("bigint").alias("train_rows"),
         F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("train_rmse"),
-    ).select(F.lit(path).alias("model_path"), F.lit(trees).alias("num_trees"), "train_rows", "train_rmse")
+    ).select(F.lit(path).alias("model_path"), F.lit(len(model.trees)).alias("num_trees"), "train_rows", "train_rmse")
 
 
 def cross_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Ten-fold cross-validation of the boosted-tree model, seed 42."""
     from starlit.operators.model import cross_validate as cv
 
-    t = Tables(spark, folder)
-    with_features = _feature_rows(t)
-    train = with_features(
-        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
-    )
-    return cv(train, num_folds=10, seed=42)
+    return cv(_labelled_rows(Tables(spark, folder)), num_folds=10, seed=42)
 
 
 def blend_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,12 +456,8 @@ def tune_rating_model(spark: SparkSession, folder: str) -> DataFrame:
     from starlit.operators.model import tune_rating_model as tune
 
     t = Tables(spark, folder)
-    with_features = _feature_rows(t)
-    train = with_features(
-        rt.training_ratings(t.train_ratings()).select("line_no", "user_id", "business_id", F.col("stars").alias("label"))
-    )
     work = stable_dir(spark, "tune_rating_model", stable_key(folder, t.fingerprint()))
-    _, trials = tune(train, num_trials=100, num_folds=10, seed=42, work_path=work)
+    _, trials = tune(_labelled_rows(t), num_trials=100, num_folds=10, seed=42, work_path=work)
     return trials
 
 
