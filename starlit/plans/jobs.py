@@ -396,7 +396,8 @@ def model_predict(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     model = train_rating_model(_labelled_rows(t))
-    return predict(model, _feature_rows(t)(t.score_pairs().select("user_id", "business_id")))
+    scored = predict(model, _feature_rows(t)(t.score_pairs().select("user_id", "business_id")))
+    return scored.select("user_id", "business_id", "prediction")
 
 
 def train_rating_model(spark: SparkSession, folder: str) -> DataFrame:
