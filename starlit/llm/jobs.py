@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlit.llm import chat, decontaminate, language, mixing, quality, secrets, sharding, simhash, warc, wordpiece
+from starlit.llm import chat, decontaminate, language, mixing, neural, quality, ranking, secrets, sharding, simhash, spelling, warc, wordpiece
 from starlit.session import run_dir
 
 
@@ -78,3 +78,23 @@ def chat_examples(turns: DataFrame) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Each benchmark item that a document holds."""
     return decontaminate.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of each document under a language model learned from nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    scored = neural.learn_and_score(docs.select("doc_id", "text"), docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def group_spellings(occurrences: DataFrame) -> DataFrame:
+    """Each word that occurs more than once, with the more frequent spelling that it is a variant of."""
+    path = run_dir(occurrences.sparkSession, "words")
+    spelling.count_words(occurrences).write.parquet(path)
+    return spelling.group_variants(occurrences.sparkSession.read.parquet(path))
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
