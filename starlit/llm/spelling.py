@@ -5,8 +5,9 @@ three grams in this order are its prefix, and two of them that don't overlap,
 the rarest such, are its pivots.  One edit spoils at most one pivot.  So of two
 words one edit apart, at least one has a whole pivot that is in the other's
 prefix, and the edit lies to the left or to the right of it.  The part on the
-other side is the same in both words.  Words therefore meet where a pivot and a
-prefix gram agree together with all letters on one side; what meets is checked.
+other side is the same in both words, and so is one half of the part with the
+edit.  Words therefore meet where a pivot and a prefix gram agree together with
+these letters; what meets is checked.
 """
 
 from __future__ import annotations
@@ -91,8 +92,25 @@ def pivots_and_prefix(word: str, rank) -> tuple[list[int], list[int]]:
     return (list(pair[1:]) if pair else prefix[:1]), prefix
 
 
+def meeting_keys(word: str, at: int, pivot: bool) -> set[str]:
+    """What a word shares with its neighbours if the gram at ``at`` is whole in both.
+
+    The part with the edit is halved by its length in the word whose pivot the
+    gram is; the other word's may be one shorter or longer, so it tries all three.
+    """
+    keys = set()
+    for side, same, rest in (("<", word[: at + 2], word[at + 2 :]), (">", word[at:], word[:at])):
+        for length in (len(rest),) if pivot else range(max(0, len(rest) - 1), len(rest) + 2):
+            half = length // 2
+            if half <= len(rest):
+                keys.add(f"{side}{len(same)} {rest[:half]}|{same}|")
+            if length - half <= len(rest):
+                keys.add(f"{side}{len(same)} |{same}|{rest[len(rest) - length + half :]}")
+    return keys
+
+
 def _keys(words: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """``word, pivot, side``: each pivot and prefix gram with all letters to its left (<) or right (>)."""
+    """``word, pivot, side``: the meeting keys of the pivots and of the prefix grams."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, tuple[int, str]] = {}
@@ -106,12 +124,13 @@ def _keys(words: DataFrame, frequencies: np.ndarray) -> DataFrame:
             rows = []
             for word in batch["word"]:
                 pivots, prefix = pivots_and_prefix(word, rank)
-                for i in prefix:
-                    rows.append((word, i in pivots, f"{i}<{word[: i + 2]}"))
-                    rows.append((word, i in pivots, f">{word[i:]}"))
+                for pivot, places in ((True, pivots), (False, prefix)):
+                    rows += [(word, pivot, key) for i in places for key in meeting_keys(word, i, pivot)]
             yield pd.DataFrame(rows, columns=["word", "pivot", "side"])
 
-    return words.select("word").mapInPandas(run, "word string, pivot boolean, side string")
+    # Their hashes are enough to meet by, as every pair that meets is checked.
+    found = words.select("word").mapInPandas(run, "word string, pivot boolean, side string")
+    return found.select("word", "pivot", F.xxhash64("side").alias("side"))
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -131,7 +150,7 @@ def near_words(words: DataFrame) -> DataFrame:
     checked = words.select(F.when(length >= 4, F.col("word")).otherwise(F.raise_error(F.lit("near_words needs words of 4 or more characters")).cast("string")).alias("word"))
     _keys(checked, gram_frequencies(words)).write.parquet(path)
     keys = spark.read.parquet(path)
-    pivots, prefix = keys.where("pivot").select("side", F.col("word").alias("a")), keys.select("side", F.col("word").alias("b"))
+    pivots, prefix = keys.where("pivot").select("side", F.col("word").alias("a")), keys.where("not pivot").select("side", F.col("word").alias("b"))
     a, b = F.col("a"), F.col("b")
     close = (a != b) & (F.abs(F.char_length(a) - F.char_length(b)) <= 1) & one_edit_apart(a, b)
     met = pivots.join(prefix, "side").where(close).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
