@@ -32,7 +32,7 @@ WORDS, ENDINGS = 767, 256
 SYMBOLS = 1 + WORDS + ENDINGS
 SIZE = 32
 #: Positions of one training step, noise symbols drawn for it, and the step's size.
-STEP, NOISE, RATE = 512, 64, 0.1
+STEP, NOISE, RATE = 1024, 64, 0.1
 #: Rounds of training and averaging over all texts.
 PASSES = 2
 END = ""
@@ -147,13 +147,16 @@ class _Trainer:
 
     def _rows(self, part: int, at: np.ndarray, gradient: np.ndarray) -> None:
         """Add the gradients of equal rows up, then move each row once."""
-        order = np.argsort(at, kind="stable")
-        rows, first = np.unique(at[order], return_index=True)
-        total = np.add.reduceat(gradient[order], first, axis=0)
-        moved = self.moved[part]
-        moved[rows] += (total * total).mean(-1) if total.ndim == 2 else total * total
-        pace = RATE / np.sqrt(moved[rows])
-        self.m.parts()[part][rows] += total * (pace[:, None] if total.ndim == 2 else pace)
+        order = np.argsort(at.astype(np.int16), kind="stable")  # short numbers are sorted by radix
+        found = at[order]
+        first = np.flatnonzero(np.diff(found, prepend=-1))
+        rows, total = found[first], np.add.reduceat(gradient[order], first, axis=0)
+        if part == 1:  # a bias moves with the vector of its symbol
+            total, bias = total[:, :-1], total[:, -1]
+            self.moved[4][rows] += bias * bias
+            self.m.bias[rows] += RATE * bias / np.sqrt(self.moved[4][rows])
+        self.moved[part][rows] += np.einsum("ij,ij->i", total, total) / SIZE
+        self.m.parts()[part][rows] += total * (RATE / np.sqrt(self.moved[part][rows]))[:, None]
 
     def _whole(self, part: int, gradient: np.ndarray) -> None:
         self.moved[part] += gradient * gradient
@@ -166,15 +169,15 @@ class _Trainer:
         one, two = m.before[near], m.before[far]
         context = one @ m.near + two @ m.far
         true, false = m.after[target], m.after[noise]
-        up = 1 / (1 + np.exp(np.clip((context * true).sum(1) + m.bias[target] - self.odds[target], -30, 30)))
+        up = 1 / (1 + np.exp(np.clip(np.einsum("ij,ij->i", context, true) + m.bias[target] - self.odds[target], -30, 30)))
         down = -1 / (1 + np.exp(-np.clip(context @ false.T + m.bias[noise] - self.odds[noise], -30, 30)))
         pull = up[:, None] * true + down @ false
-        after = np.concatenate([up[:, None] * context, down.T @ context])
+        after = np.empty((len(up) + NOISE, SIZE + 1), np.float32)
+        after[: len(up), :-1], after[: len(up), -1] = up[:, None] * context, up
+        after[len(up) :, :-1], after[len(up) :, -1] = down.T @ context, down.sum(0)
         before = np.concatenate([pull @ m.near.T, pull @ m.far.T])
         sides = one.T @ pull, two.T @ pull
-        at = np.concatenate([target, noise])
-        self._rows(1, at, after)
-        self._rows(4, at, np.concatenate([up, down.sum(0)]))
+        self._rows(1, np.concatenate([target, noise]), after)
         self._rows(0, np.concatenate([near, far]), before)
         self._whole(2, sides[0])
         self._whole(3, sides[1])
