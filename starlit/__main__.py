@@ -18,7 +18,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starlit", description=__doc__)
     parser.add_argument("tables", help="folder holding one <name>.<format> entry per input table")
     parser.add_argument("out", help="output folder (predictions/, metrics/, _work/)")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "json"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "json", "text"])
     parser.add_argument("--master", default=None, help="Spark master; default: the cluster's")
     parser.add_argument("--alpha", type=float, default=HybridConfig().alpha)
     parser.add_argument("--trees", type=int, default=BoostParams().trees)

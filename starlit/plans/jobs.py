@@ -347,11 +347,12 @@ def exact_similar_items(spark: SparkSession, folder: str) -> DataFrame:
 def similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """MinHash similar pairs, verified, written as CSV and read back."""
     from starlit.operators.lsh import similar_items as similar
+    from starlit.sources.predictions import KEEP_SPACES
     from starlit.sources.schemas import SIMILAR_PAIRS
 
     out = run_dir(spark, "similar_items")
-    similar(Tables(spark, folder).train_ratings()).write.mode("overwrite").option("header", "true").csv(out)
-    return spark.read.schema(SIMILAR_PAIRS).option("header", "true").csv(out)
+    similar(Tables(spark, folder).train_ratings()).write.mode("overwrite").option("header", "true").options(**KEEP_SPACES).csv(out)
+    return spark.read.schema(SIMILAR_PAIRS).option("header", "true").options(**KEEP_SPACES).csv(out)
 
 
 def lsh_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,3 +468,29 @@ def recommend_top_k(spark: SparkSession, folder: str) -> DataFrame:
     from starlit.operators.recommend import recommend_top_k as recommend
 
     return recommend(rt.training_ratings(Tables(spark, folder).train_ratings()))
+
+
+def similar_items_for_business(spark: SparkSession, folder: str) -> DataFrame:
+    """For each business asked for, the businesses with half of the raters in common."""
+    from starlit.operators.lookups import build_rater_index, similar_businesses
+
+    index = build_rater_index(Tables(spark, folder).train_ratings(), run_dir(spark, "rater_index"))
+    return similar_businesses(index, spark.read.parquet(f"{folder}/business_lookups.parquet"))
+
+
+def fit_blend_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """The weight of earlier model scores against CF scores that fits the known stars best."""
+    from starlit.operators.blend import fit_blend_weight as fit
+    from starlit.sources.predictions import scored_pairs
+
+    t = Tables(spark, folder)
+    labelled = t.score_pairs().where(F.col("stars").isNotNull())
+    return fit(labelled, scored_pairs(t.prior_predictions()), cf_ops.cf_scores(_cf(t), labelled.select("user_id", "business_id")))
+
+
+def time_split_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating model's error on reviews since 2022, learned from those before."""
+    from starlit.operators.time_split import time_split_evaluation as evaluate
+
+    t = Tables(spark, folder)
+    return evaluate(t.review_records(), t.user_profiles(), t.business_profiles())

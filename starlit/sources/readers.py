@@ -43,8 +43,8 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(RATINGS_CSV)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", "true")
-        .option("ignoreTrailingWhiteSpace", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -58,21 +58,28 @@ class Tables:
     fmt: str = "parquet"
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.{self.fmt}"
+        return f"{self.folder.rstrip('/')}/{name}.{self.fmt_of(name)}"
+
+    def fmt_of(self, name: str) -> str:
+        """The table's own format; ``text`` stands for ratings as CSV and everything else as JSON lines."""
+        if self.fmt != "text":
+            return self.fmt
+        return "csv" if name in ("train_ratings", "score_pairs") else "json"
 
     def read(self, name: str) -> DataFrame:
-        """The table; using ``line_no`` of a JSON record that has none is an error, as the newest record could not be told."""
-        table = read_source(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt)
-        if self.fmt != "json" or "line_no" not in table.columns:
-            return table
-        missing = F.raise_error(F.lit(f"{name}: every JSON record needs line_no, its place in the file")).cast("long")
-        return table.withColumn("line_no", F.coalesce("line_no", missing))
+        """The table; CSV and JSON records without ``line_no`` are numbered in the order of their files."""
+        schema = TABLE_SCHEMAS[name]
+        if self.fmt == "parquet" or "line_no" not in schema.names:
+            return read_source(self.spark, self.path(name), schema, self.fmt_of(name))
+        from starlit.sources.text_files import read_text
+
+        return read_text(self.spark, self.path(name), schema, self.fmt_of(name))
 
     def fingerprint(self) -> int:
         """A number that changes when a file of the rating model's tables does."""
         total = 0
         for name in ("train_ratings", "score_pairs", "user_profiles", "business_profiles", "review_records"):
-            files = read_source(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt).select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+            files = read_source(self.spark, self.path(name), TABLE_SCHEMAS[name], self.fmt_of(name)).select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
             total = total * 31 + (files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0] or 0)
         return int(total)
 
