@@ -147,16 +147,16 @@ class _Trainer:
 
     def _rows(self, part: int, at: np.ndarray, gradient: np.ndarray) -> None:
         """Add the gradients of equal rows up, then move each row once."""
-        order = np.argsort(at.astype(np.int16), kind="stable")  # short numbers are sorted by radix
-        found = at[order]
-        first = np.flatnonzero(np.diff(found, prepend=-1))
-        rows, total = found[first], np.add.reduceat(gradient[order], first, axis=0)
+        width = gradient.shape[1]
+        cells = (at[:, None] * width + np.arange(width)).ravel()
+        total = np.bincount(cells, gradient.ravel(), SYMBOLS * width).astype(np.float32).reshape(SYMBOLS, width)
         if part == 1:  # a bias moves with the vector of its symbol
             total, bias = total[:, :-1], total[:, -1]
-            self.moved[4][rows] += bias * bias
-            self.m.bias[rows] += RATE * bias / np.sqrt(self.moved[4][rows])
-        self.moved[part][rows] += np.einsum("ij,ij->i", total, total) / SIZE
-        self.m.parts()[part][rows] += total * (RATE / np.sqrt(self.moved[part][rows]))[:, None]
+            self.moved[4] += bias * bias
+            self.m.bias += RATE * bias / np.sqrt(self.moved[4])
+        self.moved[part] += np.einsum("ij,ij->i", total, total) / SIZE
+        a = self.m.parts()[part]
+        a += total * (RATE / np.sqrt(self.moved[part]))[:, None]
 
     def _whole(self, part: int, gradient: np.ndarray) -> None:
         self.moved[part] += gradient * gradient
@@ -237,12 +237,17 @@ def _steps(trainer: _Trainer, waiting: list[np.ndarray]) -> int:
     return runs.shape[1]
 
 
+def pair_scores(model: Bilinear) -> tuple[np.ndarray, np.ndarray]:
+    """What the symbol right before and the one before it each add to every symbol's score; the bias is in the first."""
+    return model.before @ model.near @ model.after.T + model.bias, model.before @ model.far @ model.after.T
+
+
 def normalisers(model: Bilinear) -> np.ndarray:
     """The log of the summed scores of all symbols after each pair (far, near) of symbols."""
-    near, far = model.before @ model.near, model.before @ model.far
+    near, far = pair_scores(model)
     out = np.empty((SYMBOLS, SYMBOLS), np.float32)
     for f in range(SYMBOLS):
-        score = (near + far[f]) @ model.after.T + model.bias
+        score = near + far[f]
         top = score.max(1)
         out[f] = top + np.log(np.exp(score - top[:, None]).sum(1))
     return out
@@ -262,12 +267,12 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
     logs, own = np.log10(vocabulary.counts + SMOOTH), np.arange(len(vocabulary.counts)) < WORDS
     end_log = float(np.log10(vocabulary.symbol_tokens[0] + SMOOTH))
     whole = float(np.log10(vocabulary.tokens + SMOOTH * (vocabulary.distinct + 1)))
-    ready = spark.sparkContext.broadcast((vocabulary, model.before @ model.near, model.before @ model.far, model.after, model.bias, normalisers(model)))
+    ready = spark.sparkContext.broadcast((vocabulary, *pair_scores(model), normalisers(model)))
     ends_known = int(vocabulary.symbol_tokens[0] > 0)
 
     @F.pandas_udf("n_tokens long, n_known long, base double, score double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        vocabulary, near, far, after, bias, sums = ready.value
+        vocabulary, near, far, sums = ready.value
         for texts in batches:
             rows = []
             for value in texts:
@@ -277,7 +282,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, mode
                 for at in range(0, len(symbols), SPAN):
                     f, n, s = before[at : at + SPAN], before[at + 1 : at + 1 + SPAN], symbols[at : at + SPAN]
                     f, n = f[: len(s)], n[: len(s)]
-                    total += float((np.einsum("ij,ij->i", near[n] + far[f], after[s]) + bias[s] - sums[f, n]).sum(dtype=np.float64))
+                    total += float((near[n, s] + far[f, s] - sums[f, n]).sum(dtype=np.float64))
                 frequent = number[number >= 0]
                 base = logs[frequent].sum() + end_log - len(symbols) * whole
                 score = total / np.log(10) - shares[symbols].sum() + logs[frequent[~own[frequent]]].sum()
