@@ -494,3 +494,22 @@ def time_split_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return evaluate(t.review_records(), t.user_profiles(), t.business_profiles())
+
+
+def ranking_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of earlier predictions, taken as recommendations."""
+    from starlit.operators.evaluate import ranking_evaluation as evaluate
+
+    t = Tables(spark, folder)
+    return evaluate(t.score_pairs(), t.prior_predictions())
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The rating model's error on the labelled pairs, and with each feature scrambled."""
+    from starlit.operators.importance import feature_importance as importance
+    from starlit.operators.model import PUBLISHED_PARAMS
+    from starlit.operators.model import train_rating_model as train_model
+
+    t = Tables(spark, folder)
+    model = train_model(_labelled_rows(t), PUBLISHED_PARAMS, model_path=_model_path(t, PUBLISHED_PARAMS))
+    return importance(model, _feature_rows(t)(t.score_pairs()))

@@ -13,6 +13,7 @@ from starlit.sources import loaders, predictions, rating_lines
 
 CASES = [
     (jobs.cf_predict, cf.CF_PREDICT_SQL),
+    (jobs.ranking_evaluation, evaluate.RANKING_EVALUATION_SQL),
     (jobs.cf_evaluation, cf.CF_EVALUATION_SQL),
     (jobs.cold_start_status, cf.COLD_START_STATUS_SQL),
     (jobs.cold_start_report, cf.COLD_START_REPORT_SQL),

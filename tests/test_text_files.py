@@ -3,13 +3,13 @@
 import json
 
 import pytest
+from helpers import rows_of
 from pyspark.sql import functions as F
 
 from starlit.plans import jobs
 from starlit.sources.readers import Tables
 from starlit.sources.schemas import TABLE_SCHEMAS
 from starlit.sources.text_files import EXACT_CSV, SOURCES, load_source_files, read_text, summarize_sources
-from tests.helpers import rows_of
 
 
 def _written(tables, out, parts):
