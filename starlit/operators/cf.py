@@ -25,6 +25,7 @@ before its shuffle, and the final left joins restore cold pairs and repeats.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -330,8 +331,8 @@ def _with_mean_gap(cf: CFInputs, needed: DataFrame, params: CFParams) -> DataFra
     )
 
 
-def _weights(cf: CFInputs, pairs: DataFrame, candidates: DataFrame, params: CFParams) -> DataFrame:
-    """``i, j, n_common, weight`` for the distinct (business, neighbour) pairs of ``candidates``, those of ``pairs``."""
+def _pair_weights(cf: CFInputs, pairs: DataFrame, candidates: DataFrame, params: CFParams) -> DataFrame:
+    """``i, j, n_common, pearson, mean_gap`` for the distinct (business, neighbour) pairs of ``candidates``, those of ``pairs``."""
     needed = _needed_pairs(candidates)
     centered = _centered(cf)
     # Every warm pair has a candidate, so these are the businesses of ``needed``, without its join.
@@ -343,8 +344,13 @@ def _weights(cf: CFInputs, pairs: DataFrame, candidates: DataFrame, params: CFPa
     # Pearson is symmetric in the two businesses, so the unordered key suffices.
     joined = with_gap.join(stats, ["a", "b"], "left")
     n_common = F.coalesce(F.col("n_common"), F.lit(0)).cast("bigint")
-    weight = F.when(n_common >= params.min_common, _pearson_expr()).otherwise(F.col("mean_gap"))
-    return joined.select("i", "j", n_common.alias("n_common"), weight.alias("weight"))
+    return joined.select("i", "j", n_common.alias("n_common"), _pearson_expr().alias("pearson"), "mean_gap")
+
+
+def _weights(cf: CFInputs, pairs: DataFrame, candidates: DataFrame, params: CFParams) -> DataFrame:
+    """``i, j, n_common, weight`` for the distinct (business, neighbour) pairs of ``candidates``, those of ``pairs``."""
+    weight = F.when(F.col("n_common") >= params.min_common, F.col("pearson")).otherwise(F.col("mean_gap"))
+    return _pair_weights(cf, pairs, candidates, params).select("i", "j", "n_common", weight.alias("weight"))
 
 
 def item_similarity(cf: CFInputs, pairs: DataFrame, params: CFParams = CFParams()) -> DataFrame:
@@ -415,6 +421,48 @@ def cf_predict(cf: CFInputs, pairs: DataFrame, params: CFParams = CFParams()) ->
     return pairs.join(cf_scores(cf, pairs, params), [USER, ITEM], "left")
 
 
+def tune_cf(
+    cf: CFInputs,
+    labelled: DataFrame,
+    neighbors: Sequence[int] = (5, 10, 20, 50),
+    min_common: Sequence[int] = (3, 5, 10, 20),
+    params: CFParams = CFParams(),
+) -> DataFrame:
+    """``neighbors, min_common, n_pairs, rmse``: the error on labelled pairs under each combination of the two settings.
+
+    All settings share the weights of the business pairs.  Candidates are ranked
+    once for each ``min_common``; the first so many of one ranking serve each
+    number of neighbours.  Without labelled pairs ``rmse`` is null.
+    """
+    truth = labelled.where("stars IS NOT NULL").select(USER, ITEM, "stars")
+    candidates = neighbor_candidates(cf, truth)
+    weights = _pair_weights(cf, truth, candidates, params).withColumnsRenamed({"i": ITEM, "j": "neighbor_id"})
+    least = F.explode(F.array(*[F.lit(m) for m in sorted(set(min_common))])).alias("min_common")
+    weight = F.when(F.col("n_common") >= F.col("min_common"), F.col("pearson")).otherwise(F.col("mean_gap"))
+    order = Window.partitionBy(USER, ITEM, "min_common").orderBy(F.round("weight", params.tie_decimals).desc(), F.col("neighbor_id").asc())
+    ranked = (
+        candidates.join(weights, [ITEM, "neighbor_id"])
+        .select("*", least)
+        .select(USER, ITEM, "neighbor_id", "neighbor_stars", "min_common", weight.alias("weight"))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= max(neighbors))
+    )
+    sizes = sorted(set(neighbors))
+    first = lambda k, value: F.sum(F.when(F.col("rank") <= k, value))
+    score = lambda k: F.coalesce(first(k, F.col("weight") * F.col("neighbor_stars")) / F.nullif(first(k, F.abs("weight")), F.lit(0.0)), F.lit(params.zero_weight_default))
+    scored = ranked.groupBy(USER, ITEM, "min_common").agg(*[score(k).alias(f"k{k}") for k in sizes])
+
+    # Pairs with an unknown user or business have one prediction under all settings.
+    known = truth.join(cf.user_means, USER, "left").join(cf.item_means, ITEM, "left")
+    cold = known.where("user_mean IS NULL OR item_mean IS NULL").select("stars", least, *[_fallback(params).alias(f"k{k}") for k in sizes])
+    warm = truth.join(scored, [USER, ITEM]).select("stars", "min_common", *[f"k{k}" for k in sizes])
+    squares = warm.unionByName(cold).groupBy("min_common").agg(F.count("*").alias("n"), *[F.sum(F.pow(F.col("stars") - F.col(f"k{k}"), 2)).alias(f"k{k}") for k in sizes])
+    by_size = squares.select("min_common", "n", F.explode(F.array(*[F.struct(F.lit(k).alias("neighbors"), F.col(f"k{k}").alias("sum")) for k in sizes])).alias("of"))
+    settings = cf.train.sparkSession.createDataFrame([(k, m) for k in sizes for m in sorted(set(min_common))], "neighbors int, min_common int")
+    found = by_size.select("of.neighbors", "min_common", "n", F.sqrt(F.col("of.sum") / F.col("n")).alias("rmse"))
+    return settings.join(found, ["neighbors", "min_common"], "left").select("neighbors", "min_common", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_pairs"), "rmse")
+
+
 # Reference SQL (DuckDB) for the CF tables, over views named like the input
 # tables.  Shared definitions first.
 _CF_BASE_SQL = """

@@ -140,6 +140,12 @@ def cf_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return ev.error_summary(errors, decimals=ev.BAND_DECIMALS)
 
 
+def tune_cf(spark: SparkSession, folder: str) -> DataFrame:
+    """The CF error on the labelled pairs to score, by number of neighbours and common raters demanded."""
+    tables = Tables(spark, folder)
+    return cf_ops.tune_cf(_cf(tables), tables.score_pairs())
+
+
 # --- evaluation of a prediction file -------------------------------------------
 
 
