@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlit.llm.rows import numbered, words
+from starlit.llm.rows import numbered, packed, words
 
 SHINGLE = 5
 #: At a similarity of 0.8, 10 of 64 bits differ on average, and over 20 in 1 of 5,000 cases.
@@ -93,8 +93,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.at")).alias("first_word"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows that hold no benchmark item, whatever their keys are."""
-    rows = numbered(docs)
-    found = benchmark_matches(rows, benchmark, "_row", **options).select(F.col("doc_id").alias("_found")).distinct()
-    return rows.join(found, F.col("_row") == F.col("_found"), "left_anti").drop("_row")
+    rows = numbered(packed(docs))
+    texts = rows.select("nth", F.col("row").getField(text).alias("text"))
+    found = benchmark_matches(texts, benchmark, "nth", **options).select(F.col("doc_id").alias("found")).distinct()
+    return rows.join(found, F.col("nth") == F.col("found"), "left_anti").select("row.*")

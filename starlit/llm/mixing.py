@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlit.llm.rows import packed, uniform, unpacked
+from starlit.llm.rows import packed, told_apart, uniform, unpacked
+from starlit.session import run_dir
 
 
 def poisson_steps(rate: float) -> tuple[int, list[float]]:
@@ -52,8 +53,11 @@ def mix_sources(
     not sum to 1.  The result has about ``size`` times as many rows as the
     input.  A source without a positive weight drops out; a null source is a
     source of its own.  Adds ``copy``, from 1 on for each row, in place of a
-    column of that name.  Repeated rows with one key get the same number of
-    copies.  An empty input gives an empty result.
+    column of that name.  Rows that share a key, or have none, draw each for
+    themselves.  An empty input gives an empty result.
+
+    The rates are stored, one row per source, so that Spark knows their size and
+    sends them to the documents where that is small.
     """
 
     @F.pandas_udf("low long, steps array<double>")
@@ -67,14 +71,18 @@ def mix_sources(
     rates = held.crossJoin(F.broadcast(whole)).select(
         "target", steps_of(size * F.col("all_rows") * F.col("weight") / F.col("all_weight") / F.col("n")).alias("poisson")
     )
-    drawn = packed(rows, source=F.col(f"`{source}`"), key=F.col(f"`{key}`"), u=uniform(seed, F.col(f"`{key}`"))).join(
-        rates, F.col("source").eqNullSafe(F.col("target"))
+    path = run_dir(rows.sparkSession, "rates")
+    rates.write.parquet(path)
+    drawn = (
+        told_apart(packed(rows, source=F.col(f"`{source}`"), key=F.col(f"`{key}`")), "key")
+        .withColumn("u", uniform(seed, F.col("key"), F.col("nth")))
+        .join(rows.sparkSession.read.parquet(path), F.col("source").eqNullSafe(F.col("target")))
     )
     copies = F.col("poisson.low") + F.size(F.filter("poisson.steps", lambda p: p <= F.col("u")))
-    copied = drawn.select("row", "key", copies.alias("copies")).where("copies > 0")
-    place = F.xxhash64(F.lit(seed + 1), "key", "copy")
+    copied = drawn.select("row", "key", "nth", copies.alias("copies")).where("copies > 0")
+    place = F.xxhash64(F.lit(seed + 1), "key", "nth", "copy")
     shuffled = (
-        copied.select("row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+        copied.select("row", "key", "nth", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
         .withColumn("place", place)
         .repartition("place")
         .sortWithinPartitions("place")

@@ -27,12 +27,40 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """``rows`` with a number of its own in each, ``_row``; stored, as it would else change when worked out anew."""
+    """``packed`` rows with a number of its own in each, ``nth``; stored, as it would else change when worked out anew."""
     path = run_dir(rows.sparkSession, "numbered")
-    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows.withColumn("nth", F.monotonically_increasing_id()).write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
+def told_apart(rows: DataFrame, key: str) -> DataFrame:
+    """``packed`` rows with a number ``nth`` that makes each ``key`` unique: 0 where all keys are, null ones included.
+
+    Looking for repeated keys reads and moves the keys alone.
+    """
+    if rows.groupBy(key).count().where("count > 1").isEmpty():
+        return rows.withColumn("nth", F.lit(0).cast("long"))
+    return numbered(rows)
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each of an array's whole numbers, its sum with all before it.
+
+    Spark copies a list to append to it, so the sums are made within short
+    blocks first and then moved by what comes before each block.
+    """
+    bind = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))  # works ``value`` out once
+    start = F.array(F.lit(0).cast("long"))
+    plain = lambda values: F.aggregate(values, start, lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
+    size = 64
+    cut = lambda values: F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / size).cast("int")), lambda k: plain(F.slice(values, k * size + 1, F.lit(size))))
+    moved = lambda blocks: bind(
+        plain(F.transform(blocks, lambda b: F.element_at(b, -1))),
+        lambda before: F.flatten(F.transform(blocks, lambda b, k: F.transform(F.slice(b, F.lit(2), F.lit(size)), lambda x: x + F.get(before, k)))),
+    )
+    return F.when(F.size(numbers) > 0, bind(numbers, lambda values: bind(cut(values), moved))).otherwise(F.array().cast("array<long>"))
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; none for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")

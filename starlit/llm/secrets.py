@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlit.llm.rows import running_sums
 from starlit.session import shared_dir
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -29,18 +30,8 @@ def _spans(text: Column, pattern: str) -> Column:
     """``start, end, value`` of each match; start and end in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern), F.length)
-    sizes = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), F.length(value).alias("size"), value.alias("value")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
-    placed = F.aggregate(
-        sizes,
-        start,
-        lambda a, m: F.struct(
-            (a["at"] + m["gap"] + m["size"]).alias("at"),
-            F.concat(a["spans"], F.array(F.struct((a["at"] + m["gap"]).alias("start"), (a["at"] + m["gap"] + m["size"]).alias("end"), m["value"].alias("value")))).alias("spans"),
-        ),
-        lambda a: a["spans"],
-    )
-    return F.when(F.size(found) > 0, placed).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    ends = running_sums(F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: (gap + F.length(value)).cast("long")))
+    return F.zip_with(ends, found, lambda end, value: F.struct((end - F.length(value)).cast("int").alias("start"), end.cast("int").alias("end"), value.alias("value")))
 
 
 def _kind(spans: Column, kind: int) -> Column:
@@ -59,7 +50,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
     ``base`` are the spans of the three kinds that count alone, ``linked``
     those that count beside others; ``kind`` is the place in ``KINDS``.  A null
     text is empty.  Repeated rows are reported each, and equal texts get equal
-    spans.  An empty input gives an empty result.
+    spans.  Very long texts are searched whole, in time that grows with their
+    length and number of matches.  An empty input gives an empty result.
     """
     shared_dir(docs.sparkSession)
     value = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -86,16 +78,19 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", scope
 def link_parts(texts: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``of_digest, linked``: the weak parts of each text that have a completing part near them.
 
-    An interval join: each part stands in the stretch of ``scope`` characters
-    in which it starts, and is looked up from that stretch and the two beside.
+    An interval join: each part stands in all stretches of ``scope`` characters
+    that it covers, and is looked up from those and the two beside.  What counts
+    is the gap from the end of one part to the start of the next.
     """
-    part = texts.groupBy("digest").agg(F.first("parts").alias("parts")).select("digest", F.explode("parts").alias("part")).select("digest", "part", F.floor(F.col("part.start") / scope).alias("stretch"))
+    part = texts.groupBy("digest").agg(F.first("parts").alias("parts")).select("digest", F.explode("parts").alias("part"))
+    stretches = lambda beside: F.explode(F.sequence(F.floor(F.col("part.start") / scope) - beside, F.floor(F.col("part.end") / scope) + beside))
     is_key = F.col("part.kind").isin(0, 2, 4)
-    weak = part.where("part.kind >= 3").select("digest", "part", is_key.alias("is_key"), F.explode(F.array(*[F.col("stretch") + i for i in (-1, 0, 1)])).alias("near"))
-    other = part.select(F.col("digest").alias("in_digest"), F.col("part.start").alias("other"), is_key.alias("other_key"), "stretch")
+    weak = part.where("part.kind >= 3").select("digest", "part", is_key.alias("is_key"), stretches(1).alias("near"))
+    other = part.select(F.col("digest").alias("in_digest"), F.col("part").alias("other"), is_key.alias("other_key"), stretches(0).alias("stretch"))
+    gap = F.greatest("part.start", "other.start") - F.least("part.end", "other.end")
     complete = weak.join(
         other,
-        (F.col("digest") == F.col("in_digest")) & (F.col("near") == F.col("stretch")) & (F.col("is_key") != F.col("other_key")) & (F.abs(F.col("part.start") - F.col("other")) <= scope),
+        (F.col("digest") == F.col("in_digest")) & (F.col("near") == F.col("stretch")) & (F.col("is_key") != F.col("other_key")) & (gap <= scope),
         "left_semi",
     )
     return complete.groupBy(F.col("digest").alias("of_digest")).agg(F.collect_set("part").alias("linked"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlit.llm.components import connected_components
-from starlit.llm.rows import numbered
+from starlit.llm.rows import numbered, packed
 from starlit.session import shared_dir
 
 
@@ -141,9 +141,10 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """One row of each component: one with the smallest key, or with a null key where there is no other."""
-    rows = numbered(docs)
-    place = F.struct(F.col(f"`{key}`").isNull().alias("unnamed"), F.col(f"`{key}`").alias("key"), "_row")
-    others = near_duplicates(rows.withColumn("_place", place), "_place", **options).where("doc_id <> component_id").select(F.col("doc_id._row").alias("_other"))
-    return rows.join(others, F.col("_row") == F.col("_other"), "left_anti").drop("_row")
+    rows = numbered(packed(docs))
+    named = F.col("row").getField(key)
+    places = rows.select(F.struct(named.isNull().alias("unnamed"), named.alias("key"), "nth").alias("place"), F.col("row").getField(text).alias("text"))
+    others = near_duplicates(places, "place", **options).where("doc_id <> component_id").select(F.col("doc_id.nth").alias("other"))
+    return rows.join(others, F.col("nth") == F.col("other"), "left_anti").select("row.*")

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlit.llm.rows import told_apart
 from starlit.session import shared_dir
 
 #: Records in one archive file; a file is read as a whole.
@@ -28,8 +29,9 @@ SENT_PAYLOADS = 200_000
 SHORTEST_REVISITED = 100
 
 
-def _record_id(role: str, page_id: Column, digest: Column) -> Column:
-    name = F.md5(F.concat_ws(":", F.lit(role), page_id.cast("string"), digest))
+def _record_id(role: str, page: Column, digest: Column) -> Column:
+    """An id for a part of a capture; ``page`` holds ``page_id`` and ``nth``."""
+    name = F.md5(F.concat_ws(":", F.lit(role), page["page_id"].cast("string"), page["nth"].cast("string"), digest))
     return F.regexp_replace(name, "(.{8})(.{4})(.{4})(.{4})(.{12})", "<urn:uuid:$1-$2-$3-$4-$5>")
 
 
@@ -46,17 +48,19 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
     Of pages with equal payloads of at least 100 bytes, the one with the
     smallest ``page_id`` (nulls last) is stored; the others become revisits of
     it.  A null ``html`` is an empty payload; line ends in a URL are
-    percent-encoded and a null URL is left out.  Rows that repeat both
-    ``page_id`` and payload are one capture.  Other columns are ignored.
+    percent-encoded and a null URL is left out.  Rows that repeat a ``page_id``
+    are captures of their own.  Other columns are ignored.
     """
     shared_dir(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
-    page = pages.select("page_id", F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A").alias("url"), html.alias("html"), F.sha2(html, 256).alias("digest"))
+    pages = told_apart(pages.select("page_id", "url", "html"), "page_id")
+    place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "nth")
+    page = pages.select(place.alias("page"), F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A").alias("url"), html.alias("html"), F.sha2(html, 256).alias("digest"))
     # Only payloads that come again are looked up.
     again = (
         pages.where(F.octet_length("html") >= SHORTEST_REVISITED)
         .groupBy(F.sha2("html", 256).alias("of_digest"))
-        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
         .checkpoint()
@@ -64,8 +68,8 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
     if again.count() <= SENT_PAYLOADS:
         again = F.broadcast(again)
     found = page.join(again, F.col("digest") == F.col("of_digest"), "left")
-    revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
-    response = _record_id("response", F.col("page_id"), F.col("digest"))
+    revisit = F.col("first").isNotNull() & ~F.col("page").eqNullSafe(F.col("first"))
+    response = _record_id("response", F.col("page"), F.col("digest"))
     shared = [("WARC-Date", F.lit(captured_at)), ("WARC-Target-URI", F.col("url"))]
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html").cast("string"), F.lit("\r\n\r\n"))
     answer = _record(
@@ -75,19 +79,17 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
             *shared,
             ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
             ("WARC-Profile", F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
-            ("WARC-Refers-To", F.when(revisit, _record_id("response", F.col("first_id"), F.col("digest")))),
+            ("WARC-Refers-To", F.when(revisit, _record_id("response", F.col("first"), F.col("digest")))),
         ],
         "application/http;msgtype=response",
         F.when(revisit, http).otherwise(F.concat(http, "html")),
     )
     beside = [*shared, ("WARC-Concurrent-To", response)]
     asked = F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n"))
-    request = _record(F.lit("request"), _record_id("request", F.col("page_id"), F.col("digest")), beside, "application/http;msgtype=request", asked)
-    fields = F.concat(
-        F.coalesce(F.concat(F.lit("page: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit("")),
-        F.when(revisit, F.concat(F.lit("first-page: "), F.col("first_id").cast("string"), F.lit("\r\n"))).otherwise(""),
-    )
-    metadata = _record(F.lit("metadata"), _record_id("metadata", F.col("page_id"), F.col("digest")), beside, "application/warc-fields", fields)
+    request = _record(F.lit("request"), _record_id("request", F.col("page"), F.col("digest")), beside, "application/http;msgtype=request", asked)
+    line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n")), F.lit(""))
+    fields = F.concat(line("page", F.col("page.page_id")), line("first-page", F.when(revisit, F.col("first.page_id"))))
+    metadata = _record(F.lit("metadata"), _record_id("metadata", F.col("page"), F.col("digest")), beside, "application/warc-fields", fields)
     found.select(F.explode(F.array(request, answer, metadata))).write.option("maxRecordsPerFile", FILE_RECORDS).option("lineSep", "\n").option("compression", "gzip").text(path)
 
 

@@ -3,11 +3,13 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from starlit.llm import chat, decontaminate, language, mixing, quality, secrets, sharding, simhash, warc, wordpiece
+from starlit.llm.rows import running_sums
 
 DOCS = "doc_id long, text string, lang string, source string, size long, row string"
 VOWELS = ["ba", "ke", "lo", "mi", "su", "ta", "re", "no"]
@@ -173,3 +175,69 @@ def test_rows_are_dropped_whatever_their_keys(spark):
     assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (2, b), (2, c), (None, None)])
     clean = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, b)], "item_id long, text string"))
     assert Counter(map(tuple, clean.collect())) == Counter([(1, a), (1, a), (None, a), (2, c), (None, None)])
+
+
+def test_running_sums_match_brute_force(spark):
+    lists = [[random.Random(n).randrange(9) for _ in range(n)] for n in (0, 1, 63, 64, 65, 5000)]
+    got = spark.createDataFrame([(v,) for v in lists], "v array<long>").select("v", running_sums(F.col("v")).alias("sums")).collect()
+    assert all(list(r.sums) == list(accumulate(r.v)) for r in got)
+
+
+def test_base_secrets_match_brute_force(spark):
+    r = random.Random(4)
+    # Made-up secrets, in texts with many of them, none, and other alphabets.
+    bits = ["token=" + "aZ9" * 4, "API-key: x", 'Secret" = "0123456789abcdef"', "AKIA" + "Q7" * 7, "AKIA1", "deadbeef" * 3, "é😀", "\n", "plain", "apikey:AKIA" + "B" * 20]
+    texts = [" ".join(r.choices(bits, k=n)) for n in (0, 1, 5, 40, 3000)] + [None]
+    found = secrets.find_secrets(spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")).collect()
+    patterns = [(secrets.ASSIGN, 2, 12), (secrets.ACCESS, 0, 18), (secrets.HEX, 0, 16)]
+    assert len(found) == len(texts) + 1
+    for row in found:
+        spans = [(*m.span(), k) for k, (p, g, least) in enumerate(patterns) for m in re.finditer(p, texts[row.doc_id] or "") if len(m[g]) >= least]
+        assert sorted((s.start, s.end, s.kind) for s in row.base) == sorted(spans)
+
+
+def test_a_key_after_a_long_address_is_linked(spark):
+    # A made-up signed address and key.
+    text = f"https://store.example/{'a-b/' * 90} {'aB3' * 12}"
+    assert [len(r.linked) for r in secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()] == [2]
+
+
+def test_repeated_pages_are_captures_of_their_own(spark, tmp_path):
+    page = "<p>again</p>" * 20
+    rows = [(1, "u", page), (1, "u", page), (2, "u", page), (None, "u", page), (None, "u", None), (3, "u", "x"), (3, "u", "x")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    got = warc.capture_summary(warc.assemble_captures(warc.read_records(spark, str(tmp_path / "a")))).collect()
+    kinds = Counter((r.page_id, r.record_type, r.refers_to) for r in got)
+    assert kinds == {(1, "response", None): 1, (1, "revisit", 1): 1, (2, "revisit", 1): 1, (None, "revisit", 1): 1, (None, "response", None): 1, (3, "response", None): 2}
+
+
+def test_rows_without_a_key_draw_each_for_themselves(spark):
+    rows = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("s").alias("source"), F.lit("c").alias("nth"))
+    for seed in (1, 2):
+        mixed = mixing.mix_sources(rows, mixing.tempered_targets(rows), seed=seed)
+        assert 3700 < mixed.count() < 4300 and mixed.columns == ["doc_id", "source", "nth", "copy"]
+
+
+def test_matches_at_the_least_similarity_are_found(spark):
+    r, items, rows = random.Random(6), [], []
+    for i in range(300):
+        said = prose(1000 + i, r.randint(45, 120)).split()
+        edited = list(said)
+        for at in r.sample(range(len(said)), len(said) // 46):
+            edited[at] = "zu"
+        edited[: r.randint(0, 3)] = []
+        items.append((i, " ".join(said)))
+        rows.append((i, f"{prose(5000 + i, 30)} {' '.join(edited)} {prose(9000 + i, 30)}"))
+
+    def similarity(a, b):
+        a, b = [Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in (a, b)]
+        return (a & b).total() / (a | b).total()
+
+    def best(item, text):
+        return max(similarity(item.split(), text.split()[k : k + len(item.split())]) for k in range(len(text.split()) - len(item.split()) + 1))
+
+    near = {i for (i, item), (_, text) in zip(items, rows, strict=True) if best(item, text) >= 0.8}
+    found = decontaminate.benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    same = {r.doc_id for r in found if r.doc_id == r.item_id}
+    print("matches", len(near), "found", len(near & same))
+    assert len(near) > 100 and len(near & same) >= 0.99 * len(near) and same <= near
