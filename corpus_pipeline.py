@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starlit.llm.decontaminate import drop_contaminated
 from starlit.llm.mixing import mix_sources, tempered_targets
 from starlit.llm.quality import judge_quality, learn_references
+from starlit.llm.rows import packed
 from starlit.llm.sharding import shard_by_bytes
 from starlit.llm.simhash import drop_near_duplicates
 from starlit.session import run_dir
@@ -20,9 +21,9 @@ from starlit.session import run_dir
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    judged = judge_quality(docs, learn_references(docs))
+    judged = judge_quality(packed(docs, text=F.col("text"), lang=F.col("lang")), learn_references(docs))
     # A filter on the verdict alone would be moved down and work out every measure many times.
-    return judged.withColumn("_held", F.rand(0)).where(F.col("kept") & (F.col("_held") >= 0)).select(docs.columns)
+    return judged.withColumn("_held", F.rand(0)).where(F.col("kept") & (F.col("_held") >= 0)).select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,12 +38,12 @@ def decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target weights."""
-    return mix_sources(docs, tempered_targets(docs)).select(docs.columns)
+    return mix_sources(packed(docs, source=F.col("source"), doc_id=F.col("doc_id")), tempered_targets(docs)).select("row.*")
 
 
 def sharding(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with their ``shard`` and ``slot``."""
-    return shard_by_bytes(docs, F.octet_length("text") + 8, ["doc_id"])
+    return shard_by_bytes(docs, F.coalesce(F.octet_length("text"), F.lit(0)) + 8, ["doc_id"])
 
 
 STAGES = [
