@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +45,17 @@ def told_apart(rows: DataFrame, key: str) -> DataFrame:
     return numbered(rows)
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def running_sums(numbers: Column) -> Column:
     """For each of an array's whole numbers, its sum with all before it.
 
     Spark copies a list to append to it, so the sums are made within short
     blocks first and then moved by what comes before each block.
     """
-    bind = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))  # works ``value`` out once
     start = F.array(F.lit(0).cast("long"))
     plain = lambda values: F.aggregate(values, start, lambda sums, x: F.concat(sums, F.array(F.element_at(sums, -1) + x)))
     size = 64
@@ -58,7 +64,7 @@ def running_sums(numbers: Column) -> Column:
         plain(F.transform(blocks, lambda b: F.element_at(b, -1))),
         lambda before: F.flatten(F.transform(blocks, lambda b, k: F.transform(F.slice(b, F.lit(2), F.lit(size)), lambda x: x + F.get(before, k)))),
     )
-    return F.when(F.size(numbers) > 0, bind(numbers, lambda values: bind(cut(values), moved))).otherwise(F.array().cast("array<long>"))
+    return bind(numbers, lambda values: F.when(F.size(values) > 0, bind(cut(values), moved)).otherwise(F.array().cast("array<long>")))
 
 
 def words(text: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlit.llm.rows import running_sums
+from starlit.llm.rows import bind, running_sums
 from starlit.session import shared_dir
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -28,10 +28,14 @@ SCOPE = 200
 
 def _spans(text: Column, pattern: str) -> Column:
     """``start, end, value`` of each match; start and end in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern), F.length)
-    ends = running_sums(F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: (gap + F.length(value)).cast("long")))
-    return F.zip_with(ends, found, lambda end, value: F.struct((end - F.length(value)).cast("int").alias("start"), end.cast("int").alias("end"), value.alias("value")))
+
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
+        ends = running_sums(F.zip_with(gaps, found, lambda gap, value: (F.length(gap) + F.length(value)).cast("long")))
+        return F.zip_with(ends, found, lambda end, value: F.struct((end - F.length(value)).cast("int").alias("start"), end.cast("int").alias("end"), value.alias("value")))
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none))
 
 
 def _kind(spans: Column, kind: int) -> Column:
