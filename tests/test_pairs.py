@@ -38,3 +38,21 @@ def test_hot_keys_do_not_depend_on_the_other_keys(spark):
     for others in (5, 5000):
         counts = spark.range(others).selectExpr("concat('k', id) AS k", "10L AS n").union(spark.createDataFrame([("h", 41)], "k string, n long"))
         assert [tuple(r) for r in hot_keys(counts, "k", hot_rows=10).collect()] == [("h", 5)]
+
+
+def test_co_rater_sums_are_not_shuffled(spark, capsys):
+    """Business pairs outgrow the ratings, so they are added up where the rating lists arrive."""
+    from starlit.operators import cf
+
+    train = spark.createDataFrame(
+        [(n, f"u{n % 7}", f"b{n % 5}", float(n % 5 + 1)) for n in range(35)],
+        "line_no bigint, user_id string, business_id string, stars double",
+    )
+    inputs = cf.CFInputs.from_ratings(train)
+    pairs = train.select("user_id", "business_id")
+    tables = [cf.co_raters(train), cf.pearson_similarity(inputs), cf.item_similarity(inputs, pairs), cf.mean_gap_similarity(inputs, pairs)]
+    for table, rows in zip(tables, (10, 10, 25, 25)):
+        table.explain()
+        above, found, _ = capsys.readouterr().out.partition("FlatMapGroupsInArrow")
+        assert found and "Exchange" not in above
+        assert table.count() == rows
