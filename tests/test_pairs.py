@@ -42,7 +42,7 @@ def test_hot_keys_do_not_depend_on_the_other_keys(spark):
 
 def test_co_rater_sums_are_not_shuffled(spark, capsys):
     """Business pairs outgrow the ratings, so they are added up where the rating lists arrive."""
-    from starlit.operators import cf
+    from starlit.operators import cf, lsh
 
     train = spark.createDataFrame(
         [(n, f"u{n % 7}", f"b{n % 5}", float(n % 5 + 1)) for n in range(35)],
@@ -50,8 +50,8 @@ def test_co_rater_sums_are_not_shuffled(spark, capsys):
     )
     inputs = cf.CFInputs.from_ratings(train)
     pairs = train.select("user_id", "business_id")
-    tables = [cf.co_raters(train), cf.pearson_similarity(inputs), cf.item_similarity(inputs, pairs), cf.mean_gap_similarity(inputs, pairs)]
-    for table, rows in zip(tables, (10, 10, 25, 25)):
+    tables = [cf.co_raters(train), cf.pearson_similarity(inputs), cf.item_similarity(inputs, pairs), cf.mean_gap_similarity(inputs, pairs), lsh.exact_similar_items(train)]
+    for table, rows in zip(tables, (10, 10, 25, 25, 10)):
         table.explain()
         above, found, _ = capsys.readouterr().out.partition("FlatMapGroupsInArrow")
         assert found and "Exchange" not in above
