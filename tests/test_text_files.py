@@ -47,6 +47,16 @@ def test_ids_keep_their_white_space_and_quotes(spark, tmp_path):
         read_text(spark, "x", TABLE_SCHEMAS["user_profiles"], "csv")
 
 
+def test_records_are_not_shuffled_to_be_numbered(spark, tmp_path):
+    """However large the files seem to Spark, their few parts go to the records."""
+    (tmp_path / "r.csv").write_text("user_id,business_id,stars\nu,b,2\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = read_text(spark, str(tmp_path / "r.csv"), TABLE_SCHEMAS["train_ratings"], "csv")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_jobs_run_on_text_files(spark, tmp_path):
     # Made-up ratings: three users give two places with spaced names the same stars.
     lines = ["user_id,business_id,stars"] + [f"u{i},{b},4" for i in range(3) for b in (" a", "b ")]
